@@ -27,8 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[a-z]+"
-# Upper bound on the fitted vocabulary; the training vocabulary of a package must stay below it.
-MAX_VOCABULARY = 1 << 24
 
 # Mood classes in class-number order.
 MOOD_LABELS = ("good", "neutral", "bad")
@@ -67,6 +65,11 @@ def mood_holdout_rows(labeled_texts: DataFrame) -> DataFrame:
     return rows.where(F.pmod("example_id", F.lit(5)) == 0)
 
 
+def vocabulary_size(rows: DataFrame, text_col: str) -> int:
+    """Exact number of distinct training tokens (a distributed distinct count; one number returns)."""
+    return rows.select(F.explode(tokens(F.col(text_col))).alias("t")).distinct().count()
+
+
 def _tokenizer(text_col: str) -> RegexTokenizer:
     return RegexTokenizer(
         inputCol=text_col, outputCol="__tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True, minTokenLength=1
@@ -85,7 +88,8 @@ def fit_naive_bayes(
     """
     tokenizer = _tokenizer(text_col)
     if vocabulary is None:
-        counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=MAX_VOCABULARY, minDF=1.0)
+        size = max(vocabulary_size(rows, text_col), 1)
+        counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=size, minDF=1.0)
     else:
         counter = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="__tokens", outputCol="__counts")
     bayes = NaiveBayes(featuresCol="__counts", labelCol=label_col, smoothing=1.0, modelType="multinomial")
@@ -102,7 +106,8 @@ def fit_logistic(
 ) -> PipelineModel:
     """Fit tokenizer, word counts over the training vocabulary and multinomial logistic regression."""
     tokenizer = _tokenizer(text_col)
-    counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=MAX_VOCABULARY, minDF=1.0)
+    size = max(vocabulary_size(rows, text_col), 1)
+    counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=size, minDF=1.0)
     logistic = LogisticRegression(
         featuresCol="__counts", labelCol=label_col, family="multinomial", regParam=reg_param,
         elasticNetParam=0.0, maxIter=max_iter,
