@@ -109,3 +109,28 @@ def stream_resume_from_commits(
     return pending.select(
         "partition", "offset", "timestamp", topic_reason({topic: contract}).isNull().alias("valid")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the commit-log jobs.
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT query_name, topic, "partition", max(next_offset) AS committed
+  FROM offset_commits GROUP BY query_name, topic, "partition"
+), b AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS log_end
+  FROM messages GROUP BY topic, "partition"
+)
+SELECT c.query_name, c.topic, c."partition", c.committed, b.earliest, b.log_end,
+       CASE WHEN b.log_end IS NULL THEN NULL ELSE greatest(b.log_end - greatest(c.committed, b.earliest), 0) END AS lag,
+       CASE WHEN b.earliest IS NULL THEN NULL ELSE c.committed < b.earliest END AS expired,
+       CASE WHEN b.log_end IS NULL THEN NULL ELSE c.committed > b.log_end END AS ahead
+FROM c LEFT JOIN b ON c.topic = b.topic AND c."partition" = b."partition"
+"""
+
+REPLAYED_COMMITS_SQL = """
+SELECT query_name, topic, "partition", next_offset, count(*) AS commits,
+       min(committed_at) AS first_at, max(committed_at) AS last_at
+FROM offset_commits
+GROUP BY query_name, topic, "partition", next_offset
+HAVING count(*) >= 2
+"""

@@ -282,3 +282,34 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
 def late_messages(spark: SparkSession, folder: str, threshold_s: float = 3600.0) -> DataFrame:
     """Positions whose timestamp lags more than an hour behind an earlier offset of their partition."""
     return late_rows(messages_table(spark, folder), threshold_s)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs that need no JSON decoding.
+TOPIC_PARTITION_LOAD_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", key FROM messages),
+k AS (SELECT topic, "partition", key, count(*) AS n FROM p GROUP BY topic, "partition", key),
+t AS (
+  SELECT topic, "partition", sum(n) AS messages,
+         coalesce(sum(n) FILTER (WHERE key IS NULL), 0) AS null_keys,
+         coalesce(max(n) FILTER (WHERE key IS NOT NULL), 0) AS top_key_messages
+  FROM k GROUP BY topic, "partition"
+)
+SELECT topic, "partition", CAST(messages AS BIGINT) AS messages,
+       messages / sum(messages) OVER (PARTITION BY topic) AS share,
+       CAST(null_keys AS BIGINT) AS null_keys, CAST(top_key_messages AS BIGINT) AS top_key_messages
+FROM t
+"""
+
+LATE_MESSAGES_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages),
+w AS (
+  SELECT *, max("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS prev_max
+  FROM p
+)
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(prev_max) - epoch_us("timestamp")) / 1e6 AS lateness_s
+FROM w
+WHERE (epoch_us(prev_max) - epoch_us("timestamp")) / 1e6 > 3600
+"""

@@ -135,3 +135,27 @@ def train_mood_logistic(spark: SparkSession, folder: str, model_root: str | None
         "example_id", "label", F.col("prediction").cast("double").alias("prediction"),
         labels.label(F.col("prediction")).alias("prediction_label"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names): the naive Bayes table on all labeled texts.
+TRAIN_MOOD_MODEL_SQL = """
+WITH r AS (
+  SELECT text, CASE lower(trim(label)) WHEN 'good' THEN 0 WHEN 'neutral' THEN 1 WHEN 'bad' THEN 2 END AS class
+  FROM labeled_texts
+), rows AS (SELECT * FROM r WHERE class IS NOT NULL),
+t AS (SELECT class, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS token FROM rows),
+v AS (SELECT DISTINCT token FROM t),
+nv AS (SELECT count(*) AS vocab FROM v),
+docs AS (SELECT class, count(*) AS n FROM rows GROUP BY class),
+toks AS (SELECT class, count(*) AS n FROM t GROUP BY class),
+total AS (SELECT count(*) AS n FROM rows),
+wc AS (SELECT class, token, count(*) AS n FROM t GROUP BY class, token),
+cls AS (SELECT * FROM (VALUES (0, 'good'), (1, 'neutral'), (2, 'bad')) AS x(class, label))
+SELECT cls.class, cls.label, v.token,
+       ln(coalesce(docs.n, 0) + 1) - ln(total.n + 3) AS prior,
+       ln(coalesce(wc.n, 0) + 1) - ln(coalesce(toks.n, 0) + nv.vocab) AS weight
+FROM cls CROSS JOIN v CROSS JOIN total CROSS JOIN nv
+LEFT JOIN docs ON docs.class = cls.class
+LEFT JOIN toks ON toks.class = cls.class
+LEFT JOIN wc ON wc.class = cls.class AND wc.token = v.token
+"""

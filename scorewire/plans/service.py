@@ -336,3 +336,68 @@ def compare_package_versions(
         "partition", "offset", "id", "current_prediction", "current_label",
         F.col("prediction").alias("candidate_prediction"), F.col("prediction_label").alias("candidate_label"),
     )
+
+
+# ---------------------------------------------------------------- all topics at once
+
+
+def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataFrame:
+    """Score every topic with its own active package in one job, in one shape shared by all topics.
+
+    Columns: topic, partition, offset, package_name, id, ``features`` (the decoded features as one
+    compact JSON object in declaration order), prediction and prediction_label.  Each topic's rows
+    are read with a pushed-down topic filter and scored by a narrow plan; the union adds no shuffle.
+    Rows whose prediction has no label are left out, as the service rejects them.
+    """
+    from scorewire.functions.encode import json_record
+    from scorewire.models.catalog import active_specs
+
+    messages = read_table(spark, folder, "messages")
+    parts = []
+    for topic, spec in sorted(active_specs(read_table(spark, folder, "packages")).items()):
+        package = resolve_package(spark, folder, spec.name, model_root)
+        rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
+        valid = route(rows, package, keep=["topic", "partition", "offset", "timestamp", "value"]).where(F.col("reason").isNull())
+        scored = score_valid_rows(valid, package, passthrough=["topic", "partition", "offset"])
+        parts.append(
+            scored.where(package.labels.is_mapped(F.col("prediction"))).select(
+                "topic", "partition", "offset", F.lit(package.name).alias("package_name"), "id",
+                json_record(package.contract.feature_names).alias("features"), "prediction", "prediction_label",
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def check_package_models(spark: SparkSession, folder: str, model_root: str) -> DataFrame:
+    """Check each accepted package's saved model against its declared contract, before any message.
+
+    One row per accepted package: package_name, status (``ok``, ``refused`` or ``missing``), reason,
+    the model's stage classes, whether they match the sidecar's declared ``stages``, and the type of
+    the ``prediction`` column.  Package metadata only reaches the driver: one small row per package.
+    """
+    from scorewire.models.catalog import PackageRefused, accepted_packages
+    from scorewire.models.package import check_against_model, package_path, stage_names
+    from pyspark.ml import PipelineModel
+
+    packages = read_table(spark, folder, "packages")
+    rows = []
+    for row in accepted_packages(packages).select("package_name", "stages").collect():
+        name, declared = row["package_name"], list(row["stages"] or [])
+        try:
+            model = PipelineModel.load(package_path(model_root, name))
+        except Exception:
+            rows.append((name, "missing", "no_saved_model", None, None, None))
+            continue
+        stages = stage_names(model)
+        try:
+            pred_type = check_against_model(spark, Package(package_spec(packages, name), model))
+            rows.append((name, "ok", None, stages, stages == declared, pred_type))
+        except PackageRefused as err:
+            rows.append((name, "refused", err.reason, stages, stages == declared, None))
+    return spark.createDataFrame(
+        rows,
+        "package_name string, status string, reason string, model_stages array<string>, stages_match boolean, prediction_type string",
+    )

@@ -15,14 +15,18 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir``.  On a cluster it must be a shared file system
     (HDFS, S3, ...), never a machine-local temporary folder, since any executor may read what another
     one wrote.
+
+    When the setting is absent the folder already given to ``SparkContext.setCheckpointDir`` is used,
+    and failing that a ``_scorewire`` folder in the session's warehouse (``spark.sql.warehouse.dir``),
+    which a cluster also keeps on shared storage.
     """
     base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints and intermediate tables"
-        )
+        base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scorewire"
     return base.rstrip("/")
 
 
