@@ -34,7 +34,7 @@ class LabelTableError(ValueError):
 class LabelRule:
     name = "custom"
 
-    def label(self, prediction: Column) -> Column:  # pragma: no cover - interface
+    def label(self, prediction: Column) -> Column:
         raise NotImplementedError
 
     def is_mapped(self, prediction: Column) -> Column:
@@ -129,6 +129,6 @@ def whole_number_class(prefix: str = "class_") -> Callable[[Column], Column]:
     """A custom rule writing a prediction as ``<prefix><whole number>`` (2.0 -> class_2)."""
 
     def rule(prediction: Column) -> Column:
-        return F.concat(F.lit(prefix), F.format_string("%.0f", prediction))
+        return F.when(prediction.isNotNull(), F.concat(F.lit(prefix), F.format_string("%.0f", prediction)))
 
     return rule
