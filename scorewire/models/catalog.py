@@ -191,3 +191,60 @@ def active_spec(packages: DataFrame, topic: str) -> PackageSpec:
 def active_specs(packages: DataFrame) -> dict[str, PackageSpec]:
     """Active package of every topic; one row per topic reaches the driver."""
     return {row["topic"]: _spec_from_row(row) for row in _spec_rows(active_packages(packages)).collect()}
+
+
+# Checked sidecars of a packages table, by (application id, table folder).  A service reads its
+# catalog once at start-up; later changes to the table need a new application (or clear_cache()).
+_SPECS: dict[tuple[str, str], dict[str, PackageSpec | PackageRefused]] = {}
+
+
+def _catalog(spark, folder: str) -> dict[str, PackageSpec | PackageRefused]:
+    from scorewire.session import read_table
+
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SPECS:
+        specs: dict[str, PackageSpec | PackageRefused] = {}
+        for row in _spec_rows(check_packages(read_table(spark, folder, "packages"))).collect():
+            try:
+                specs[row["package_name"]] = _spec_from_row(row)
+            except PackageRefused as err:
+                specs[row["package_name"]] = err
+        _SPECS[key] = specs
+    return _SPECS[key]
+
+
+def clear_cache() -> None:
+    _SPECS.clear()
+
+
+def catalog_spec(spark, folder: str, name: str) -> PackageSpec:
+    """The checked sidecar of a named package in ``folder/packages.parquet`` (cached per process)."""
+    found = _catalog(spark, folder).get(name)
+    if found is None:
+        raise KeyError(f"no package named {name!r}")
+    if isinstance(found, PackageRefused):
+        raise found
+    return found
+
+
+def catalog_active_specs(spark, folder: str) -> dict[str, PackageSpec]:
+    """Active package of every topic in ``folder/packages.parquet`` (cached per process).
+
+    The same rule as :func:`active_packages`: accepted, bound to the topic, highest version (ties
+    broken by the greater name).
+    """
+    best: dict[str, PackageSpec] = {}
+    for spec in _catalog(spark, folder).values():
+        if isinstance(spec, PackageRefused) or spec.topic is None:
+            continue
+        current = best.get(spec.topic)
+        if current is None or (spec.version, spec.name) > (current.version, current.name):
+            best[spec.topic] = spec
+    return best
+
+
+def catalog_active_spec(spark, folder: str, topic: str) -> PackageSpec:
+    specs = catalog_active_specs(spark, folder)
+    if topic not in specs:
+        raise KeyError(f"no accepted package is bound to topic {topic!r}")
+    return specs[topic]

@@ -86,6 +86,13 @@ def load_catalog_package(spark: SparkSession, packages: DataFrame, name: str, ro
     return package
 
 
+def load_saved_package(spark: SparkSession, spec: PackageSpec, root: str) -> Package:
+    """Load the model of a checked sidecar from ``root/<package_name>`` and check the two fit together."""
+    package = Package(spec, PipelineModel.load(package_path(root, spec.name)))
+    check_against_model(spark, package)
+    return package
+
+
 def stage_names(model: Transformer) -> list[str]:
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     return [type(s).__name__ for s in stages]

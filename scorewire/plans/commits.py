@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewire.models.catalog import active_spec
+from scorewire.models.catalog import catalog_active_spec
 from scorewire.operators.positions import distinct_positions
 from scorewire.operators.routing import topic_reason
 from scorewire.session import read_table
@@ -104,7 +104,7 @@ def stream_resume_from_commits(
     for partition, offset in resume.items():
         wanted = wanted | ((F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(offset)))
     rows = messages.where((F.col("topic") == F.lit(topic)) & wanted)
-    contract = active_spec(read_table(spark, folder, "packages"), topic).contract
+    contract = catalog_active_spec(spark, folder, topic).contract
     pending = distinct_positions(rows, ("partition", "offset"))
     return pending.select(
         "partition", "offset", "timestamp", topic_reason({topic: contract}).isNull().alias("valid")

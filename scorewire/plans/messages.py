@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.columns import q, utc_day, utc_hour_start
 from scorewire.functions.decode import decode_messages, with_route
-from scorewire.models.catalog import active_spec, active_specs
+from scorewire.models.catalog import catalog_active_spec, catalog_active_specs
 from scorewire.operators.positions import distinct_positions, late_rows, sample_per_group
 from scorewire.operators.routing import with_reasons
 from scorewire.session import read_table
@@ -22,7 +22,7 @@ ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timest
 
 
 def messages_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "messages")
+    return read_table(spark, folder, "messages", spread=True)
 
 
 def packages_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def packages_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_contracts(spark: SparkSession, folder: str) -> dict:
-    return {topic: spec.contract for topic, spec in active_specs(packages_table(spark, folder)).items()}
+    return {topic: spec.contract for topic, spec in catalog_active_specs(spark, folder).items()}
 
 
 # ---------------------------------------------------------------- decoding
@@ -47,7 +47,7 @@ def decode_topic(messages: DataFrame, contract, topic: str) -> DataFrame:
 
 
 def decode_topic_payloads(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    spec = active_spec(packages_table(spark, folder), topic)
+    spec = catalog_active_spec(spark, folder, topic)
     return decode_topic(messages_table(spark, folder), spec.contract, topic)
 
 
@@ -139,7 +139,7 @@ def valid_topic_rows(spark: SparkSession, folder: str, topics=None) -> DataFrame
     Columns: topic, partition, offset, key, value, timestamp, id and a ``features`` struct.
     """
     messages = messages_table(spark, folder)
-    specs = active_specs(packages_table(spark, folder))
+    specs = catalog_active_specs(spark, folder)
     parts = []
     for topic, spec in specs.items():
         if topics is not None and topic not in topics:
@@ -198,7 +198,7 @@ def repeated_payload_ids(spark: SparkSession, folder: str) -> DataFrame:
 def nonfinite_feature_rows(spark: SparkSession, folder: str, topics=("tickets", "meters")) -> DataFrame:
     """Valid rows whose DOUBLE features hold NaN or an infinity, naming the first such feature."""
     messages = messages_table(spark, folder)
-    specs = active_specs(packages_table(spark, folder))
+    specs = catalog_active_specs(spark, folder)
     parts = []
     for topic in topics:
         spec = specs.get(topic)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.labels import DictionaryLabels
-from scorewire.models.catalog import package_spec
-from scorewire.models.package import Package, load_catalog_package, package_path, save_package
+from scorewire.models.catalog import catalog_spec
+from scorewire.models.package import Package, load_saved_package, package_path, save_package
 from scorewire.models.training import MOOD_LABELS, fit_logistic, fit_naive_bayes, mood_holdout_rows, mood_rows, naive_bayes_table
 from scorewire.operators.scoring import route, score_valid_rows
 from scorewire.session import read_table, run_dir
@@ -30,7 +30,7 @@ _FITTED: dict[tuple[str, str, str], Package] = {}
 
 
 def labeled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labeled_texts")
+    return read_table(spark, folder, "labeled_texts", spread=True)
 
 
 def _training_frame(rows: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def mood_package(spark: SparkSession, folder: str, name: str = LOGISTIC_PACKAGE,
     key = (spark.sparkContext.applicationId, folder, name)
     if key in _FITTED and model_root is None:
         return _FITTED[key]
-    packages = read_table(spark, folder, "packages")
-    spec = package_spec(packages, name)
+    spec = catalog_spec(spark, folder, name)
     if name == NAIVE_BAYES_PACKAGE:
         model = fit_mood_naive_bayes(spark, folder, holdout=False)
     elif name == LOGISTIC_PACKAGE:
@@ -63,7 +62,7 @@ def mood_package(spark: SparkSession, folder: str, name: str = LOGISTIC_PACKAGE,
         raise KeyError(f"no training recipe for package {name!r}")
     root = model_root or run_dir(spark, "packages")
     save_package(spark, model, spec.config_json, package_path(root, name))
-    package = load_catalog_package(spark, packages, name, root)
+    package = load_saved_package(spark, spec, root)
     if model_root is None:
         _FITTED[key] = package
     return package
@@ -77,14 +76,14 @@ def train_mood_model(spark: SparkSession, folder: str, holdout: bool = False, mo
     """
     rows = mood_rows(labeled_texts(spark, folder), holdout)
     root = model_root or run_dir(spark, "packages")
-    spec = package_spec(read_table(spark, folder, "packages"), NAIVE_BAYES_PACKAGE)
+    spec = catalog_spec(spark, folder, NAIVE_BAYES_PACKAGE)
     save_package(spark, fit_naive_bayes(_training_frame(rows)), spec.config_json, package_path(root, NAIVE_BAYES_PACKAGE))
     return naive_bayes_table(rows, MOOD_LABELS)
 
 
 def valid_reviews(spark: SparkSession, folder: str, package: Package) -> DataFrame:
     """Valid review messages decoded by the package contract, with partition and offset."""
-    reviews = read_table(spark, folder, "messages").where(F.col("topic") == "reviews")
+    reviews = read_table(spark, folder, "messages", spread=True).where(F.col("topic") == "reviews")
     routed = route(reviews.select("partition", "offset", "value", "timestamp"), package, keep=["partition", "offset", "timestamp", "value"])
     return routed.where(F.col("reason").isNull())
 

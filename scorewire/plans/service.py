@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.columns import q, utc_hour_start
 from scorewire.functions.encode import kafka_records
-from scorewire.models.catalog import active_spec, package_spec
-from scorewire.models.package import Package, load_catalog_package
+from scorewire.models.catalog import catalog_active_spec, catalog_active_specs, catalog_spec, package_spec
+from scorewire.models.package import Package, load_saved_package
 from scorewire.operators.positions import distinct_positions
 from scorewire.operators.retries import retry_flags
 from scorewire.operators.routing import with_reasons
@@ -39,14 +39,13 @@ def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def resolve_package(spark: SparkSession, folder: str, name: str, model_root: str | None = None) -> Package:
     """A package by name: loaded from ``model_root`` when given, else fitted when a recipe exists."""
-    packages = read_table(spark, folder, "packages")
     if model_root is not None:
-        return load_catalog_package(spark, packages, name, model_root)
+        return load_saved_package(spark, catalog_spec(spark, folder, name), model_root)
     return mood.mood_package(spark, folder, name)
 
 
 def topic_package(spark: SparkSession, folder: str, topic: str, model_root: str | None = None) -> Package:
-    spec = active_spec(read_table(spark, folder, "packages"), topic)
+    spec = catalog_active_spec(spark, folder, topic)
     return resolve_package(spark, folder, spec.name, model_root)
 
 
@@ -73,7 +72,7 @@ class ServiceRun:
         return self
 
     def run_backfill(self) -> ServiceRun:
-        archive = read_table(self.spark, self.folder, "messages").where(F.col("topic") == F.lit(self.topic))
+        archive = read_table(self.spark, self.folder, "messages", spread=True).where(F.col("topic") == F.lit(self.topic))
         score_table(self.router, archive)
         return self
 
@@ -125,7 +124,7 @@ def batch_score_requests(spark: SparkSession, folder: str, package: str = "mood-
     written to the error output only when there are any.
     """
     pkg, router, predictions, _ = _requests_router(spark, folder, package, model_root)
-    score_table(router, read_table(spark, folder, "requests").select("value", "timestamp"))
+    score_table(router, read_table(spark, folder, "requests", spread=True).select("value", "timestamp"))
     cols = [*pkg.contract.field_names, "prediction", "timestamp", "prediction_label"]
     return predictions.read(spark).select(*[q(c) for c in cols])
 
@@ -135,8 +134,8 @@ def batch_reject_requests(spark: SparkSession, folder: str, package: str = "mood
 
     Validation needs only the contract, so no model is loaded.
     """
-    spec = package_spec(read_table(spark, folder, "packages"), package)
-    requests = read_table(spark, folder, "requests").select("value", "timestamp")
+    spec = catalog_spec(spark, folder, package)
+    requests = read_table(spark, folder, "requests", spread=True).select("value", "timestamp")
     routed = route(requests, spec.contract, keep=["timestamp", "value"])
     return routed.where(F.col("reason").isNotNull()).select(
         *[q(c) for c in spec.contract.field_names], "timestamp", "value", "reason"
@@ -350,11 +349,10 @@ def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataF
     Rows whose prediction has no label are left out, as the service rejects them.
     """
     from scorewire.functions.encode import json_record
-    from scorewire.models.catalog import active_specs
 
-    messages = read_table(spark, folder, "messages")
+    messages = read_table(spark, folder, "messages", spread=True)
     parts = []
-    for topic, spec in sorted(active_specs(read_table(spark, folder, "packages")).items()):
+    for topic, spec in sorted(catalog_active_specs(spark, folder).items()):
         package = resolve_package(spark, folder, spec.name, model_root)
         rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
         valid = route(rows, package, keep=["topic", "partition", "offset", "timestamp", "value"]).where(F.col("reason").isNull())

@@ -43,6 +43,25 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/scorewire/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table stored as ``<folder>/<name>.parquet``.
+
+    With ``spread`` a table whose scan yields fewer partitions than the cluster has cores is spread
+    evenly over them (see :func:`spread_rows`); use it for tables that feed row-wise heavy work.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A table stored as a few large files (or one row group) scans as a few tasks, which would leave
+    JSON decoding and model scoring on a handful of cores.  A round-robin repartition fixes that at
+    the cost of one shuffle; an input already split into at least as many partitions as cores (any
+    large archive of many files) is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
