@@ -49,3 +49,18 @@ def topic_reason(contracts: Mapping[str, Contract], topic: Column | None = None)
 def with_reasons(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
     """Add ``reason`` (null when valid) to every message row."""
     return messages.withColumn("reason", topic_reason(contracts))
+
+
+def null_fields_expr(contract: Contract, value: Column, timestamp: Column) -> Column:
+    """Names of the contract fields (and ``timestamp``) that are null in a parsed payload, in order.
+
+    Empty for a valid row and for a payload that is empty or not one JSON object; one parse per row.
+    """
+
+    def missing(d: Column) -> Column:
+        names = [F.when(d.getField(n).isNull(), F.lit(n)) for n in contract.field_names]
+        names.append(F.when(timestamp.isNull(), F.lit("timestamp")))
+        parsed = d.isNotNull() & d.getField(CORRUPT_COL).isNull() & value.isNotNull() & (F.octet_length(value) > 0)
+        return F.when(parsed, F.filter(F.array(*names), lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
+
+    return F.element_at(F.transform(F.array(decode_payload(value, contract)), missing), 1)

@@ -313,3 +313,20 @@ SELECT topic, "partition", "offset", "timestamp",
 FROM w
 WHERE (epoch_us(prev_max) - epoch_us("timestamp")) / 1e6 > 3600
 """
+
+
+def missing_field_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which contract fields are missing or null in the ``null_field`` rejects of each topic.
+
+    One row per (topic, field) that is null in at least one well-formed payload, with the number of
+    message rows (copies included) where it is null; a row missing two fields counts for both.  It
+    tells producers exactly what they leave out, which the reject reason alone does not.
+    """
+    from scorewire.operators.routing import null_fields_expr
+
+    contracts = topic_contracts(spark, folder)
+    fields = F.when(F.lit(False), F.array().cast("array<string>"))
+    for topic, contract in contracts.items():
+        fields = fields.when(F.col("topic") == F.lit(topic), null_fields_expr(contract, F.col("value"), F.col("timestamp")))
+    rows = messages_table(spark, folder).select("topic", F.explode(fields).alias("field"))
+    return rows.groupBy("topic", "field").agg(F.count("*").alias("messages"))

@@ -27,6 +27,7 @@ from scorewire.plans import mood
 from scorewire.sources.envelopes import archive_stream
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink
+from scorewire.streaming.windows import hourly_label_counts
 from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
 POSITION_COLS = ["topic", "partition", "offset"]
@@ -177,10 +178,7 @@ def stream_label_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "label-counts-hourly")
     reviews = message_stream(spark, folder).where(F.col("topic") == "reviews")
     valid = route(reviews.select("value", "timestamp"), package, keep=["timestamp", "value"]).where(F.col("reason").isNull())
-    scored = score_valid_rows(valid, package)
-    counts = scored.groupBy(utc_hour_start(F.col("timestamp")).alias("window_start"), "prediction_label").agg(
-        F.count("*").alias("messages")
-    )
+    counts = hourly_label_counts(score_valid_rows(valid, package))
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(f"{out}/table"))
         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()

@@ -111,3 +111,13 @@ def test_contract_refuses_bad_types_and_reserved_names():
         else:
             raise AssertionError(f"{pairs} accepted")
     assert Contract.from_pairs([("page.section", "STRING")]).field_names == ["id", "page.section"]
+
+
+def test_null_field_names_for_well_formed_payloads(spark):
+    from scorewire.operators.routing import null_fields_expr
+
+    df = _frame(spark)
+    got = [r[0] for r in df.select(null_fields_expr(CONTRACT, F.col("value"), F.col("timestamp"))).orderBy(F.col("n")).collect()]
+    want = {7: ["id"], 12: ["t"], 19: ["id", "t", "x"]}
+    for i, names in enumerate(got):
+        assert names == want.get(i, []), CASES[i][0]
