@@ -38,31 +38,29 @@ def late_rows(
     timestamp and ``lateness_s`` (greatest earlier timestamp minus this one, in seconds), one row per
     late position.
 
-    Plan: offsets are cut into blocks of ``block``; (1) the greatest timestamp of each block is an
-    aggregation with map-side combine, (2) a running maximum over the (few) blocks of a partition gives
-    the greatest timestamp before each block, (3) a window per block gives the running maximum inside
-    it.  No task ever sorts more than one block.
+    Plan: offsets are cut into blocks of ``block`` and rows are shuffled once, by (topic, partition,
+    block).  Inside a block a window gives the running maximum before each row; the greatest
+    timestamp of each block comes from the same shuffled rows; a running maximum over the (few)
+    blocks of a partition gives the greatest timestamp before each block, and it is joined back on
+    the block key.  No task ever sorts more than one block.  Copies at one position share their
+    timestamp, so they cannot change a maximum: they are removed only from the (small) output.
     """
-    pos = distinct_positions(messages.select("topic", "partition", "offset", "timestamp"))
-    pos = pos.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
-    block_max = pos.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_max"))
-    before = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_max.select(
-        "topic", "partition", "block", F.max("block_max").over(before).alias("carried_max")
-    )
-    inside = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = pos.withColumn("inside_max", F.max("timestamp").over(inside)).join(
-        carried, ["topic", "partition", "block"], "left"
+    keys = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    rows = messages.where(keys).select("topic", "partition", "offset", "timestamp").withColumn(
+        "block", F.floor(F.col("offset") / F.lit(block))
     )
+    # Both branches below read this one shuffle; Spark reuses the identical exchange.
+    by_block = rows.repartition("topic", "partition", "block")
+    inside = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_block.withColumn("inside_max", F.max("timestamp").over(inside))
+    block_max = by_block.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_max"))
+    before = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("topic", "partition", "block", F.max("block_max").over(before).alias("carried_max"))
+    joined = ranked.join(carried, ["topic", "partition", "block"], "left")
     earlier = F.greatest(F.col("inside_max"), F.col("carried_max"))
     lateness = (F.unix_micros(earlier) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
-    return (
-        ranked.withColumn("lateness_s", lateness)
-        .where(F.col("lateness_s") > F.lit(float(threshold_s)))
-        .select("topic", "partition", "offset", "timestamp", "lateness_s")
-    )
+    late = joined.withColumn("lateness_s", lateness).where(F.col("lateness_s") > F.lit(float(threshold_s)))
+    return distinct_positions(late.select("topic", "partition", "offset", "timestamp", "lateness_s"))
 
 
 def sample_per_group(

@@ -19,36 +19,81 @@ from scorewire.functions.decode import CORRUPT_COL, CORRUPT_RECORD, EMPTY_PAYLOA
 NO_PACKAGE = "no_package"
 
 
+def classify_payload(d: Column, contract: Contract, value: Column, timestamp: Column) -> Column:
+    """Reject reason of a decoded payload struct ``d`` (null when valid)."""
+    complete = d.isNotNull() & timestamp.isNotNull() & value.isNotNull()
+    for name in contract.field_names:
+        complete = complete & d.getField(name).isNotNull()
+    return (
+        F.when(complete, F.lit(None).cast("string"))
+        .when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY_PAYLOAD))
+        .when(d.isNull() | d.getField(CORRUPT_COL).isNotNull(), F.lit(CORRUPT_RECORD))
+        .otherwise(F.lit(NULL_FIELD))
+    )
+
+
+def with_parsed(contract: Contract, value: Column, build) -> Column:
+    """``build(decoded_struct)`` evaluated on one parse of the payload (the struct is a lambda variable)."""
+    return F.element_at(F.transform(F.array(decode_payload(value, contract)), build), 1)
+
+
 def reason_expr(contract: Contract, value: Column, timestamp: Column) -> Column:
     """Reject reason of one payload under a contract (null when valid), with a single parse."""
+    return with_parsed(contract, value, lambda d: classify_payload(d, contract, value, timestamp))
+
+
+def _bind(build, contract: Contract):
+    # transform() reads the lambda's arity, so the contract is bound in a one-argument closure.
+    def one(d: Column) -> Column:
+        return build(d, contract)
+
+    return one
+
+
+def per_topic(contracts: Mapping[str, Contract], build, otherwise: Column, topic: Column | None = None) -> Column:
+    """One value per message from its own topic's contract, in one pass over a multi-topic table.
+
+    ``build(d, contract)`` turns the row's decoded struct into a value whose type must be the same for
+    every topic; only the branch of the row's topic runs, and it parses the payload once.
+    """
+    topic = F.col("topic") if topic is None else topic
+    value = F.col("value")
+    expr = None
+    for name, contract in contracts.items():
+        branch = with_parsed(contract, value, _bind(build, contract))
+        expr = F.when(topic == F.lit(name), branch) if expr is None else expr.when(topic == F.lit(name), branch)
+    return otherwise if expr is None else expr.otherwise(otherwise)
+
 
-    def classify(d: Column) -> Column:
-        complete = d.isNotNull() & timestamp.isNotNull() & value.isNotNull()
-        for name in contract.field_names:
-            complete = complete & d.getField(name).isNotNull()
-        return (
-            F.when(complete, F.lit(None).cast("string"))
-            .when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY_PAYLOAD))
-            .when(d.isNull() | d.getField(CORRUPT_COL).isNotNull(), F.lit(CORRUPT_RECORD))
-            .otherwise(F.lit(NULL_FIELD))
-        )
+def validity_and_id(contracts: Mapping[str, Contract]) -> Column:
+    """``struct(reason, id)`` per message: its reject reason (null when valid) and its decoded id."""
+    value, timestamp = F.col("value"), F.col("timestamp")
+
+    def build(d: Column, contract: Contract) -> Column:
+        return F.struct(classify_payload(d, contract, value, timestamp).alias("reason"), d.getField("id").alias("id"))
 
-    return F.element_at(F.transform(F.array(decode_payload(value, contract)), classify), 1)
+    missing = F.struct(F.lit(NO_PACKAGE).alias("reason"), F.lit(None).cast("int").alias("id"))
+    return per_topic(contracts, build, missing)
 
 
 def topic_reason(contracts: Mapping[str, Contract], topic: Column | None = None) -> Column:
     """Reject reason of a message given the contract of each topic."""
-    topic = F.col("topic") if topic is None else topic
     value, timestamp = F.col("value"), F.col("timestamp")
-    expr = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, contract in contracts.items():
-        expr = expr.when(topic == F.lit(name), reason_expr(contract, value, timestamp))
-    return expr.otherwise(F.lit(NO_PACKAGE))
+    return per_topic(contracts, lambda d, c: classify_payload(d, c, value, timestamp), F.lit(NO_PACKAGE), topic)
+
+
+def with_generated(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct`` as columns through a generator.
+
+    The generator is a plan barrier: a later filter on these columns cannot be pushed below it and
+    copy the payload parse into the filter, so each payload is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(struct)))
 
 
 def with_reasons(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
     """Add ``reason`` (null when valid) to every message row."""
-    return messages.withColumn("reason", topic_reason(contracts))
+    return with_generated(messages, F.struct(topic_reason(contracts).alias("reason")))
 
 
 def null_fields_expr(contract: Contract, value: Column, timestamp: Column) -> Column:
@@ -63,4 +108,4 @@ def null_fields_expr(contract: Contract, value: Column, timestamp: Column) -> Co
         parsed = d.isNotNull() & d.getField(CORRUPT_COL).isNull() & value.isNotNull() & (F.octet_length(value) > 0)
         return F.when(parsed, F.filter(F.array(*names), lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
 
-    return F.element_at(F.transform(F.array(decode_payload(value, contract)), missing), 1)
+    return with_parsed(contract, value, missing)

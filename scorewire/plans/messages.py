@@ -15,14 +15,23 @@ from scorewire.functions.columns import q, utc_day, utc_hour_start
 from scorewire.functions.decode import decode_messages, with_route
 from scorewire.models.catalog import catalog_active_spec, catalog_active_specs
 from scorewire.operators.positions import distinct_positions, late_rows, sample_per_group
-from scorewire.operators.routing import with_reasons
+from scorewire.operators.routing import (
+    NO_PACKAGE,
+    classify_payload,
+    null_fields_expr,
+    per_topic,
+    validity_and_id,
+    with_generated,
+    with_reasons,
+)
 from scorewire.session import read_table
 
 ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def messages_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "messages", spread=True)
+def messages_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The archive; ``spread`` for row-wise heavy work (decoding), off where a shuffle comes first."""
+    return read_table(spark, folder, "messages", spread=spread)
 
 
 def packages_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,62 +173,63 @@ def valid_topic_rows(spark: SparkSession, folder: str, topics=None) -> DataFrame
 def repeated_payload_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Payload ids found at two or more distinct valid positions of a topic.
 
-    Copies at one position count once.  Payloads are compared by a SHA-256 digest, so only 32 bytes
-    per row are shuffled however long the text is.
+    One pass over the archive decodes every topic by its own contract.  Copies at one position count
+    once.  Payloads are compared by a SHA-256 digest, so only 32 bytes per row are shuffled however
+    long the text is.
     """
-    messages = messages_table(spark, folder)
-    contracts = topic_contracts(spark, folder)
-    parts = []
-    for topic, contract in contracts.items():
-        rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
-        decoded = with_route(decode_messages(rows, contract, keep=["topic", "partition", "offset", "value", "timestamp"]), contract)
-        parts.append(decoded.where(F.col("reason").isNull()).select("topic", "partition", "offset", "id", "value", "timestamp"))
-    valid = parts[0]
-    for part in parts[1:]:
-        valid = valid.unionByName(part)
-    positions = distinct_positions(
-        valid.select("topic", "partition", "offset", "id", F.sha2(F.col("value"), 256).alias("digest"), "timestamp")
+    rows = messages_table(spark, folder).select("topic", "partition", "offset", "value", "timestamp")
+    checked = with_generated(rows, validity_and_id(topic_contracts(spark, folder)))
+    valid = checked.where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "id", F.sha2(F.col("value"), 256).alias("digest"), "timestamp"
     )
+    positions = distinct_positions(valid)
     per_payload = positions.groupBy("topic", "id", "digest").agg(
         F.count("*").alias("n"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
     )
     return (
         per_payload.groupBy("topic", "id")
         .agg(
-            F.sum("n").alias("occurrences"),
             F.count("*").alias("distinct_payloads"),
+            F.sum("n").alias("occurrences"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
         )
         .where(F.col("occurrences") >= 2)
+        .select("topic", "id", "occurrences", "distinct_payloads", "first_ts", "last_ts")
     )
 
 
 def nonfinite_feature_rows(spark: SparkSession, folder: str, topics=("tickets", "meters")) -> DataFrame:
-    """Valid rows whose DOUBLE features hold NaN or an infinity, naming the first such feature."""
-    messages = messages_table(spark, folder)
-    specs = catalog_active_specs(spark, folder)
-    parts = []
-    for topic in topics:
-        spec = specs.get(topic)
-        if spec is None or not spec.contract.double_features():
-            continue
-        rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
-        decoded = with_route(decode_messages(rows, spec.contract, keep=["topic", "partition", "offset", "value", "timestamp"]), spec.contract)
-        valid = decoded.where(F.col("reason").isNull())
+    """Valid rows whose DOUBLE features hold NaN or an infinity, naming the first such feature.
+
+    One pass over the chosen topics; each row is decoded by its own topic's contract.
+    """
+    contracts = {t: c for t, c in topic_contracts(spark, folder).items() if t in topics and c.double_features()}
+    value, timestamp = F.col("value"), F.col("timestamp")
+
+    def build(d, contract):
         name = F.when(F.lit(False), F.lit(None).cast("string"))
-        value = F.when(F.lit(False), F.lit(None).cast("double"))
-        for f in spec.contract.double_features():
-            bad = F.isnan(q(f)) | (F.abs(q(f)) == F.lit(float("inf")))
-            name, value = name.when(bad, F.lit(f)), value.when(bad, q(f))
-        parts.append(
-            valid.select("topic", "partition", "offset", "id", name.alias("feature"), value.alias("feature_value"))
-            .where(F.col("feature").isNotNull())
+        number = F.when(F.lit(False), F.lit(None).cast("double"))
+        for f in contract.double_features():
+            x = d.getField(f)
+            bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+            name, number = name.when(bad, F.lit(f)), number.when(bad, x)
+        return F.struct(
+            classify_payload(d, contract, value, timestamp).alias("reason"), d.getField("id").alias("id"),
+            name.alias("feature"), number.alias("feature_value"),
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+
+    missing = F.struct(
+        F.lit(NO_PACKAGE).alias("reason"), F.lit(None).cast("int").alias("id"),
+        F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("feature_value"),
+    )
+    rows = messages_table(spark, folder).where(F.col("topic").isin(list(contracts))).select(
+        "topic", "partition", "offset", "value", "timestamp"
+    )
+    checked = with_generated(rows, per_topic(contracts, build, missing))
+    return checked.where(F.col("reason").isNull() & F.col("feature").isNotNull()).select(
+        "topic", "partition", "offset", "id", "feature", "feature_value"
+    )
 
 
 # ---------------------------------------------------------------- traffic shape
@@ -231,7 +241,7 @@ def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
     Counting per (topic, partition, key) first is map-side combined, so the hot key costs one row per
     task rather than one task for all of its rows.
     """
-    positions = distinct_positions(messages_table(spark, folder).select("topic", "partition", "offset", "key"))
+    positions = distinct_positions(messages_table(spark, folder, spread=False).select("topic", "partition", "offset", "key"))
     per_key = positions.groupBy("topic", "partition", "key").agg(F.count("*").alias("n"))
     per_partition = per_key.groupBy("topic", "partition").agg(
         F.sum("n").alias("messages"),
@@ -250,7 +260,7 @@ def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_senders_hourly(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Messages and an HyperLogLog++ estimate of distinct non-null keys per topic and UTC hour."""
     return (
-        messages_table(spark, folder)
+        messages_table(spark, folder, spread=False)
         .groupBy("topic", utc_hour_start(F.col("timestamp")).alias("window_start"))
         .agg(F.count("*").alias("messages"), F.approx_count_distinct("key", rsd).alias("distinct_keys"))
     )
@@ -262,7 +272,7 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
     ``percentile_approx`` keeps a bounded sketch per group and returns sizes that occur, with rank error
     at most ``n / accuracy``.
     """
-    sizes = messages_table(spark, folder).where(F.col("value").isNotNull()).select(
+    sizes = messages_table(spark, folder, spread=False).where(F.col("value").isNotNull()).select(
         "topic", F.octet_length("value").alias("size")
     )
     agg = sizes.groupBy("topic").agg(
@@ -281,7 +291,7 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
 
 def late_messages(spark: SparkSession, folder: str, threshold_s: float = 3600.0) -> DataFrame:
     """Positions whose timestamp lags more than an hour behind an earlier offset of their partition."""
-    return late_rows(messages_table(spark, folder), threshold_s)
+    return late_rows(messages_table(spark, folder, spread=False), threshold_s)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs that need no JSON decoding.
@@ -322,8 +332,6 @@ def missing_field_counts(spark: SparkSession, folder: str) -> DataFrame:
     message rows (copies included) where it is null; a row missing two fields counts for both.  It
     tells producers exactly what they leave out, which the reject reason alone does not.
     """
-    from scorewire.operators.routing import null_fields_expr
-
     contracts = topic_contracts(spark, folder)
     fields = F.when(F.lit(False), F.array().cast("array<string>"))
     for topic, contract in contracts.items():

@@ -186,3 +186,39 @@ def test_requests_split_exactly(spark, sf001):
 def test_stream_dedupe_positions_keeps_one_row_per_position(spark, sf001):
     got = service.stream_dedupe_positions(spark, sf001).select("topic", "partition", "offset").collect()
     assert len(got) == len(set(got)) == read_table(spark, sf001, "messages").select("topic", "partition", "offset").distinct().count()
+
+
+def _decoded_with_reasons(spark, folder, topic):
+    decoded = messages.decode_topic_payloads(spark, folder, topic).collect()
+    reasons = {}
+    for r in messages.route_messages(spark, folder).where(F.col("topic") == topic).collect():
+        reasons[(r["partition"], r["offset"])] = r["reason"]
+    return [(r, reasons[(r["partition"], r["offset"])]) for r in decoded]
+
+
+def test_nonfinite_rows_match_brute_force(spark, sf001):
+    want = Counter()
+    doubles = {"tickets": ["wait_minutes"], "meters": ["temp_c"]}
+    for topic, fields in doubles.items():
+        for r, reason in _decoded_with_reasons(spark, sf001, topic):
+            if reason is not None:
+                continue
+            for f in fields:
+                if math.isnan(r[f]) or math.isinf(r[f]):
+                    want[(topic, r["partition"], r["offset"], r["id"], f)] += 1
+                    break
+    got = Counter((r["topic"], r["partition"], r["offset"], r["id"], r["feature"]) for r in messages.nonfinite_feature_rows(spark, sf001).collect())
+    assert got == want and want
+
+
+def test_missing_field_counts_match_brute_force(spark, sf001):
+    want = Counter()
+    contracts = messages.topic_contracts(spark, sf001)
+    for topic, contract in contracts.items():
+        for r, reason in _decoded_with_reasons(spark, sf001, topic):
+            if reason == "null_field":
+                for f in [*contract.field_names, "timestamp"]:
+                    if r[f] is None:
+                        want[(topic, f)] += 1
+    got = {(r["topic"], r["field"]): r["messages"] for r in messages.missing_field_counts(spark, sf001).collect()}
+    assert got == dict(want) and want
