@@ -79,26 +79,24 @@ def with_labels(scored: DataFrame, rule: LabelRule, on_unmapped: str = "reject")
     )
 
 
-def score_messages(
-    df: DataFrame,
+def route_for_scoring(df: DataFrame, package: Package, passthrough: Sequence[str] = ()) -> DataFrame:
+    """Decode an envelope table by the package contract and add ``reason`` (null when valid)."""
+    return route(df, package, keep=[*passthrough, "timestamp", "value"])
+
+
+def split_scored(
+    routed: DataFrame,
     package: Package,
     passthrough: Sequence[str] = (),
     on_unmapped: str = "reject",
     rule: LabelRule | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Score an envelope table (``value``, ``timestamp`` and any passthrough columns).
-
-    Returns (predictions, rejects).  Rejects hold every invalid row with its reason and, unless
-    ``on_unmapped="fail"``, every scored row whose prediction has no label, with reason
-    ``unmapped_prediction``.  Each input row lands in exactly one of the two outputs.
-    """
+    """(predictions, rejects) from a routed table; both read ``routed``, so cache it to decode once."""
     rule = rule or package.labels
     passthrough = list(passthrough)
-    carried = [*passthrough, "value"]
-    routed = route(df, package, keep=[*passthrough, "timestamp", "value"])
     valid = routed.where(F.col("reason").isNull())
     invalid = routed.where(F.col("reason").isNotNull())
-    labeled = with_labels(transform_valid(valid, package, carried), rule, on_unmapped)
+    labeled = with_labels(transform_valid(valid, package, [*passthrough, "value"]), rule, on_unmapped)
     fields = package.contract.field_names
     out_cols = [*passthrough, *fields, "prediction", "timestamp", "prediction_label"]
     predictions = labeled.where(F.col("__mapped")).select(*[q(c) for c in out_cols])
@@ -108,6 +106,23 @@ def score_messages(
     return predictions, rejects
 
 
+def score_messages(
+    df: DataFrame,
+    package: Package,
+    passthrough: Sequence[str] = (),
+    on_unmapped: str = "reject",
+    rule: LabelRule | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Score an envelope table (``value``, ``timestamp`` and any passthrough columns).
+
+    Returns (predictions, rejects).  Rejects hold every invalid row with its reason and, unless
+    ``on_unmapped="fail"``, every scored row whose prediction has no label, with reason
+    ``unmapped_prediction``.  Each input row lands in exactly one of the two outputs.
+    """
+    routed = route_for_scoring(df, package, passthrough)
+    return split_scored(routed, package, passthrough, on_unmapped, rule)
+
+
 def score_valid_rows(valid: DataFrame, package: Package, passthrough: Sequence[str] = (), rule: LabelRule | None = None) -> DataFrame:
     """Score rows already known to be valid; returns passthrough + the prediction columns.
 

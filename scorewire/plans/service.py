@@ -33,8 +33,12 @@ from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 POSITION_COLS = ["topic", "partition", "offset"]
 
 
-def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message archive of ``folder`` (``messages.parquet``) read as a stream."""
+# Archive files one micro-batch may take, so a large archive is worked off in bounded steps.
+ARCHIVE_FILES_PER_TRIGGER = 64
+
+
+def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = ARCHIVE_FILES_PER_TRIGGER) -> DataFrame:
+    """The message archive of ``folder`` (``messages.parquet``) read as a stream, in bounded batches."""
     return archive_stream(spark, folder, "messages.parquet", max_files_per_trigger)
 
 
@@ -64,7 +68,7 @@ class ServiceRun:
         self.errors = BatchFolderSink(f"{self.out}/errors")
         self.router = ScoringRouter(self.package, self.predictions, self.errors, passthrough=POSITION_COLS)
 
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, max_files_per_trigger: int | None = ARCHIVE_FILES_PER_TRIGGER) -> DataFrame:
         source = message_stream(self.spark, self.folder, max_files_per_trigger)
         return source.where(F.col("topic") == F.lit(self.topic))
 

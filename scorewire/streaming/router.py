@@ -2,9 +2,9 @@
 
 Per batch, in this order:
 
-1. decode, validate, score and label the whole batch and cache the two results; counting the cached
-   rows forces every model stage to run on every row, so a model failure surfaces here, before any
-   write;
+1. decode and validate the batch once (cached), then score and label it and cache the two results;
+   counting the cached rows forces every model stage to run on every row, so a model failure
+   surfaces here, before any write;
 2. if scoring failed (for instance a NaN feature reaching a ``VectorAssembler``), send the whole raw
    batch once to the reject sink with reason ``batch_failed`` and return, so the stream goes on;
 3. otherwise write the rejects first, and only if there are any;
@@ -29,7 +29,7 @@ from scorewire.functions.columns import q
 from scorewire.functions.decode import BATCH_FAILED
 from scorewire.functions.labels import LabelRule
 from scorewire.models.package import Package
-from scorewire.operators.scoring import score_messages
+from scorewire.operators.scoring import route_for_scoring, split_scored
 
 Sink = Callable[[DataFrame, int], None]
 log = logging.getLogger(__name__)
@@ -77,9 +77,9 @@ class ScoringRouter:
         cached: list[DataFrame] = [batch]
         try:
             try:
-                predictions, rejects = score_messages(
-                    batch, self.package, self.passthrough, self.on_unmapped, self.rule
-                )
+                routed = route_for_scoring(batch, self.package, self.passthrough).persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(routed)
+                predictions, rejects = split_scored(routed, self.package, self.passthrough, self.on_unmapped, self.rule)
                 predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
                 rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
                 cached += [predictions, rejects]
