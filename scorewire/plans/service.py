@@ -216,10 +216,12 @@ def stream_reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
 class LatestByIdTable:
     """A table keyed by ``id`` holding the newest row per id, merged one micro-batch at a time.
 
-    Each merge writes a new version folder (``version=<batch id>``) from the previous version and the
-    batch, so a replayed batch rewrites its own version and readers never see a half-merged table.
-    The newest row is the greatest (timestamp, partition, offset); an older message never replaces a
-    newer one, whatever order the batches come in.
+    Merge-on-read: each micro-batch writes only its own newest row per id to a delta folder named by
+    its batch id (a replay overwrites its own folder), so a merge costs as much as the batch, not the
+    table.  Reading reduces all deltas to the newest row per id, a distributed aggregation with
+    map-side combine.  The newest row is the greatest (timestamp, partition, offset), a maximum, so
+    the result is the same whatever order the batches come in and an older message never replaces a
+    newer one.
     """
 
     ORDER = ("timestamp", "partition", "offset")
@@ -227,34 +229,18 @@ class LatestByIdTable:
     def __init__(self, path: str, columns):
         self.path = path.rstrip("/")
         self.columns = list(columns)
+        self.deltas = BatchFolderSink(f"{self.path}/deltas")
 
-    def _versions(self, spark: SparkSession):
-        try:
-            table = spark.read.parquet(self.path)
-        except Exception:
-            return None
-        return table
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        table = self._versions(spark)
-        if table is None:
-            return None
-        if before is not None:
-            table = table.where(F.col("version") < before)
-        last = table.agg(F.max("version")).first()[0]
-        if last is None:
-            return None
-        return table.where(F.col("version") == last).drop("version")
+    def newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*[q(c) for c in self.columns]), F.struct(*[q(c) for c in self.ORDER]))
+        return rows.groupBy("id").agg(newest.alias("row")).select("row.*")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*[q(c) for c in self.columns])
-        previous = self.latest(spark, before=batch_id)
-        if previous is not None:
-            rows = previous.select(*[q(c) for c in self.columns]).unionByName(rows)
-        newest = F.max_by(F.struct(*[q(c) for c in self.columns]), F.struct(*[q(c) for c in self.ORDER]))
-        merged = rows.groupBy("id").agg(newest.alias("row")).select("row.*")
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={int(batch_id)}")
+        self.deltas(self.newest(batch.select(*[q(c) for c in self.columns])), batch_id)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        deltas = self.deltas.read(spark, spark.createDataFrame([], schema).schema)
+        return self.newest(deltas.select(*[q(c) for c in self.columns]))
 
 
 def upsert_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,10 +254,8 @@ def upsert_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
     valid = route(reviews.select("partition", "offset", "value", "timestamp"), package, keep=["partition", "offset", "timestamp", "value"])
     scored = score_valid_rows(valid.where(F.col("reason").isNull()), package, passthrough=["partition", "offset"])
     run_available_now(scored, table.merge, f"{out}/checkpoint")
-    latest = table.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], "id int, clean_text string, timestamp timestamp, partition int, offset bigint, prediction double, prediction_label string")
-    return latest.select(*cols)
+    schema = "id int, clean_text string, timestamp timestamp, partition int, offset bigint, prediction double, prediction_label string"
+    return table.read(spark, schema).select(*cols)
 
 
 # ---------------------------------------------------------------- stream hygiene

@@ -222,3 +222,18 @@ def test_missing_field_counts_match_brute_force(spark, sf001):
                         want[(topic, f)] += 1
     got = {(r["topic"], r["field"]): r["messages"] for r in messages.missing_field_counts(spark, sf001).collect()}
     assert got == dict(want) and want
+
+
+def test_streamed_hourly_counts_equal_batch_counts(spark, sf001, mood_scores, routed_rows):
+    labels = Counter()
+    for r in mood_scores:
+        labels[(r["timestamp"].replace(minute=0, second=0, microsecond=0), r["prediction_label"])] += 1
+    got = {(r["window_start"], r["prediction_label"]): r["messages"] for r in service.stream_label_counts_hourly(spark, sf001).collect()}
+    assert got == dict(labels)
+    rates = defaultdict(lambda: [0, 0])
+    for r in routed_rows:
+        key = (r["topic"], r["timestamp"].replace(minute=0, second=0, microsecond=0))
+        rates[key][0] += 1
+        rates[key][1] += r["reason"] is not None
+    got = {(r["topic"], r["window_start"]): [r["messages"], r["rejects"]] for r in service.stream_reject_rate_hourly(spark, sf001).collect()}
+    assert got == dict(rates)

@@ -110,3 +110,20 @@ def test_package_round_trip(spark):
     assert sorted(r["prediction"] for r in predictions.collect()) == [0.0, 1.0]
     assert predictions.columns == ["id", "amount", "k", "prediction", "timestamp", "prediction_label"]
     assert predictions.where(F.col("prediction_label").isNull()).count() == 0
+
+
+def test_latest_by_id_ignores_batch_order_and_replays(spark):
+    from scorewire.plans.service import LatestByIdTable
+
+    cols = ["id", "timestamp", "partition", "offset", "prediction"]
+    schema = "id int, timestamp timestamp, partition int, offset bigint, prediction double"
+    newer = spark.createDataFrame([(1, TS, 0, 9, 1.0), (2, TS, 0, 3, 2.0)], schema)
+    older = spark.createDataFrame([(1, TS - dt.timedelta(hours=1), 1, 99, 0.0), (3, TS, 0, 1, 0.0), (1, TS, 0, 8, 5.0)], schema)
+    results = []
+    for order in ((newer, older), (older, newer)):
+        table = LatestByIdTable(run_dir(spark, "latest-test"), cols)
+        for batch_id, batch in enumerate(order):
+            table.merge(batch, batch_id)
+        table.merge(order[-1], len(order) - 1)
+        results.append(sorted((r["id"], r["offset"], r["prediction"]) for r in table.read(spark, schema).collect()))
+    assert results[0] == results[1] == [(1, 9, 1.0), (2, 3, 2.0), (3, 1, 0.0)]
