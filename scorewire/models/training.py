@@ -104,13 +104,19 @@ def fit_logistic(
     reg_param: float = 0.01,
     max_iter: int = 20,
 ) -> PipelineModel:
-    """Fit tokenizer, word counts over the training vocabulary and multinomial logistic regression."""
+    """Fit tokenizer, word counts over the training vocabulary and multinomial logistic regression.
+
+    L2 penalty ``reg_param`` on the coefficients of the raw word counts, at most ``max_iter`` L-BFGS
+    iterations.
+    """
     tokenizer = _tokenizer(text_col)
     size = max(vocabulary_size(rows, text_col), 1)
     counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=size, minDF=1.0)
+    # The penalty applies to the coefficients of the raw counts: standardizing would scale every rare
+    # word up to unit variance and turn the same penalty into a much weaker one on those words.
     logistic = LogisticRegression(
         featuresCol="__counts", labelCol=label_col, family="multinomial", regParam=reg_param,
-        elasticNetParam=0.0, maxIter=max_iter,
+        elasticNetParam=0.0, maxIter=max_iter, standardization=False,
     )
     train = rows.select(F.col(text_col), F.col(label_col).cast("double").alias(label_col))
     return Pipeline(stages=[tokenizer, counter, logistic]).fit(train)

@@ -237,3 +237,15 @@ def test_streamed_hourly_counts_equal_batch_counts(spark, sf001, mood_scores, ro
         rates[key][1] += r["reason"] is not None
     got = {(r["topic"], r["window_start"]): [r["messages"], r["rejects"]] for r in service.stream_reject_rate_hourly(spark, sf001).collect()}
     assert got == dict(rates)
+
+
+def test_logistic_package_is_accurate_and_loads_back(spark, data_root):
+    from scorewire.models.package import load_package
+    from scorewire.session import run_dir
+
+    root = run_dir(spark, "logistic-test")
+    held = mood.train_mood_logistic(spark, str(data_root / "sf0.1"), model_root=root).collect()
+    assert len(held) >= 500
+    assert sum(r["label"] == r["prediction_label"] for r in held) / len(held) >= 0.65
+    package = load_package(spark, f"{root}/mood-text-v2")
+    assert package.contract.field_names == ["id", "clean_text"]
