@@ -11,7 +11,8 @@ Per batch, in this order:
 4. then write the predictions.
 
 A failing sink is not swallowed: the error propagates, Spark does not commit the batch and the batch
-is replayed on restart.  With a :class:`~scorewire.streaming.sinks.BatchFolderSink` a replay replaces
+is replayed on restart.  With ``on_sink_error="quarantine"`` a failing predictions sink instead sends
+the raw batch to the reject sink and the stream goes on (at-most-once for those predictions).  With a :class:`~scorewire.streaming.sinks.BatchFolderSink` a replay replaces
 its own output folders, so replays never duplicate rows.  The same router serves a static table as
 one batch (see :func:`score_table`).
 """
@@ -47,7 +48,10 @@ class ScoringRouter:
         on_unmapped: str = "reject",
         rule: LabelRule | None = None,
         quarantine: bool = True,
+        on_sink_error: str = "raise",
     ):
+        if on_sink_error not in ("raise", "quarantine"):
+            raise ValueError("on_sink_error must be 'raise' or 'quarantine'")
         self.package = package
         self.predictions = predictions
         self.rejects = rejects
@@ -55,6 +59,7 @@ class ScoringRouter:
         self.on_unmapped = on_unmapped
         self.rule = rule
         self.quarantine = quarantine
+        self.on_sink_error = on_sink_error
 
     def reject_columns(self) -> list[str]:
         return [*self.passthrough, "timestamp", "value", *self.package.contract.field_names, "reason"]
@@ -93,7 +98,13 @@ class ScoringRouter:
                 return
             if reject_count:
                 self.rejects(rejects, batch_id)
-            self.predictions(predictions, batch_id)
+            try:
+                self.predictions(predictions, batch_id)
+            except Exception as err:
+                if self.on_sink_error != "quarantine":
+                    raise
+                log.warning("batch %s: predictions sink failed (%s); quarantining the batch", batch_id, type(err).__name__)
+                self.rejects(self.quarantined(batch), batch_id)
         finally:
             for df in cached:
                 df.unpersist()

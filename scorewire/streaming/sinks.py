@@ -75,3 +75,15 @@ class KafkaDeadLetterSink(KafkaSink):
             F.col("value").cast("binary").alias("value"),
             F.array(F.struct(F.lit("reason").alias("key"), F.encode("reason", "UTF-8").alias("value"))).alias("headers"),
         )
+
+
+class ConsoleSink:
+    """Print up to ``rows`` rows of each batch (for trying a package out); writes nothing."""
+
+    def __init__(self, rows: int = 20, truncate: bool = True):
+        self.rows = rows
+        self.truncate = truncate
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        print(f"batch {batch_id}")
+        df.show(self.rows, truncate=self.truncate)

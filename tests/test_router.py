@@ -127,3 +127,31 @@ def test_latest_by_id_ignores_batch_order_and_replays(spark):
         table.merge(order[-1], len(order) - 1)
         results.append(sorted((r["id"], r["offset"], r["prediction"]) for r in table.read(spark, schema).collect()))
     assert results[0] == results[1] == [(1, 9, 1.0), (2, 3, 2.0), (3, 1, 0.0)]
+
+
+def test_predictions_sink_failure_can_quarantine(spark):
+    calls = []
+
+    def broken(df, batch_id):
+        raise OSError("predictions topic is down")
+
+    router = ScoringRouter(
+        _package(spark), broken, lambda df, b: calls.append((b, sorted(r["reason"] for r in df.collect()))),
+        passthrough=["n"], on_sink_error="quarantine",
+    )
+    router(_batch(spark, PAYLOADS[:2]), 3)
+    assert calls == [(3, ["batch_failed", "batch_failed"])]
+
+
+def test_kafka_records_carry_only_key_and_value(spark):
+    from scorewire.streaming.sinks import KafkaDeadLetterSink, KafkaSink
+
+    predictions, rejects = score_messages(_batch(spark, PAYLOADS), _package(spark))
+    records = KafkaSink("unused:9092", "predictions").records(predictions.withColumn("topic", F.lit("x")))
+    assert records.columns == ["key", "value"]
+    first = records.orderBy("value").first()
+    assert first["key"] is None and bytes(first["value"]).startswith(b'{"id":')
+    dead = KafkaDeadLetterSink("unused:9092", "errors").records(rejects)
+    assert dead.columns == ["key", "value", "headers"]
+    values = sorted((None if r["value"] is None else bytes(r["value"])) for r in dead.collect() if r["value"] is not None)
+    assert b"{oops" in values
