@@ -69,6 +69,9 @@ def decode_messages(
     corrupt-record text.  ``keep`` defaults to every input column.
     """
     keep = list(df.columns if keep is None else keep)
+    clash = sorted(set(keep) & set(contract.field_names))
+    if clash:
+        raise ValueError(f"envelope columns {clash} collide with decoded fields; rename them before decoding")
     wrapped = F.struct(decode_payload(q(value_col), contract).alias(PARSED_COL))
     flat = df.select(*[q(c) for c in keep], F.inline(F.array(wrapped)))
     decoded = [F.col(f"{PARSED_COL}.`{name}`").alias(name) for name in contract.field_names]

@@ -155,3 +155,20 @@ def test_kafka_records_carry_only_key_and_value(spark):
     assert dead.columns == ["key", "value", "headers"]
     values = sorted((None if r["value"] is None else bytes(r["value"])) for r in dead.collect() if r["value"] is not None)
     assert b"{oops" in values
+
+
+def test_scoring_plan_stays_in_the_jvm_without_shuffles(spark):
+    from tests.test_decode import physical_plan
+
+    predictions, _ = score_messages(_batch(spark, PAYLOADS), _package(spark), passthrough=["n"])
+    plan = physical_plan(predictions)
+    assert "EvalPython" not in plan and "Exchange" not in plan
+    assert plan.count("from_json") == 1
+
+
+def test_envelope_columns_may_not_shadow_decoded_fields(spark):
+    from scorewire.functions.decode import decode_messages
+
+    df = _batch(spark, PAYLOADS).withColumnRenamed("n", "id")
+    with pytest.raises(ValueError):
+        decode_messages(df, CONTRACT)
