@@ -26,7 +26,7 @@ from scorewire.operators.scoring import route, score_valid_rows
 from scorewire.plans import mood
 from scorewire.sources.envelopes import archive_stream
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
-from scorewire.streaming.sinks import BatchFolderSink
+from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
 from scorewire.streaming.windows import hourly_label_counts
 from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
@@ -66,7 +66,12 @@ class ServiceRun:
         self.out = out or run_dir(spark, f"service-{topic}")
         self.predictions = BatchFolderSink(f"{self.out}/predictions")
         self.errors = BatchFolderSink(f"{self.out}/errors")
-        self.router = ScoringRouter(self.package, self.predictions, self.errors, passthrough=POSITION_COLS)
+        # What the predictions topic would receive: one unkeyed compact JSON record per prediction.
+        published = [*self.package.contract.field_names, "prediction", "timestamp", "prediction_label"]
+        self.published = RecordFolderSink(f"{self.out}/published", KafkaSink("", f"{topic}-predictions", published))
+        self.router = ScoringRouter(
+            self.package, FanOutSink(self.predictions, self.published), self.errors, passthrough=POSITION_COLS
+        )
 
     def stream(self, max_files_per_trigger: int | None = ARCHIVE_FILES_PER_TRIGGER) -> DataFrame:
         source = message_stream(self.spark, self.folder, max_files_per_trigger)
@@ -85,6 +90,10 @@ class ServiceRun:
         cols = [*self.package.contract.field_names, "prediction", "timestamp", "prediction_label"]
         return self.predictions.read(self.spark).select(*[q(c) for c in cols])
 
+    def published_records(self) -> DataFrame:
+        """The records delivered for the predictions topic: ``key`` (null) and ``value`` (JSON bytes)."""
+        return self.published.read(self.spark).select("key", "value")
+
     def error_rows(self) -> DataFrame:
         return self.errors.read(self.spark).select("topic", "partition", "offset", "timestamp", "value", "reason")
 

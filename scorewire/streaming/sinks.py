@@ -87,3 +87,28 @@ class ConsoleSink:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         print(f"batch {batch_id}")
         df.show(self.rows, truncate=self.truncate)
+
+
+class RecordFolderSink(BatchFolderSink):
+    """The exact records a Kafka sink would publish (``key``, ``value``), one folder per batch.
+
+    A stand-in for a topic where no broker is reachable, and an offline copy of what was published.
+    """
+
+    def __init__(self, path: str, publisher: KafkaSink):
+        super().__init__(path)
+        self.publisher = publisher
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        super().__call__(self.publisher.records(df), batch_id)
+
+
+class FanOutSink:
+    """Deliver each batch to several sinks in order; the first failure fails the batch."""
+
+    def __init__(self, *sinks):
+        self.sinks = sinks
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        for sink in self.sinks:
+            sink(df, batch_id)

@@ -249,3 +249,12 @@ def test_logistic_package_is_accurate_and_loads_back(spark, data_root):
     assert sum(r["label"] == r["prediction_label"] for r in held) / len(held) >= 0.65
     package = load_package(spark, f"{root}/mood-text-v2")
     assert package.contract.field_names == ["id", "clean_text"]
+
+
+def test_service_publishes_one_record_per_prediction(spark, sf001):
+    run = service.ServiceRun(spark, sf001, "reviews").run_stream()
+    predictions = run.prediction_rows().collect()
+    records = run.published_records().collect()
+    assert len(records) == len(predictions) and all(r["key"] is None for r in records)
+    decoded = sorted((json.loads(bytes(r["value"]))["id"], json.loads(bytes(r["value"]))["prediction_label"]) for r in records)
+    assert decoded == sorted((r["id"], r["prediction_label"]) for r in predictions)
