@@ -27,6 +27,7 @@ from scorewire.plans import mood
 from scorewire.sources.envelopes import archive_stream
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
+from scorewire.streaming.dedupe import drop_redelivered
 from scorewire.streaming.windows import hourly_label_counts
 from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
@@ -273,13 +274,14 @@ def upsert_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archive and drop records delivered again at the same (topic, partition, offset).
 
-    Streaming deduplication keeps one state entry per position seen, in the checkpointed state store,
-    so copies are dropped across micro-batches and restarts.
+    The checkpointed state holds, per block of offsets, the intervals of offsets already delivered
+    (see :mod:`scorewire.streaming.dedupe`), so copies are dropped across micro-batches and restarts
+    while the state stays a few numbers per block.
     """
     ensure_checkpoint_dir(spark)
     out = run_dir(spark, "dedupe-positions")
     sink = BatchFolderSink(f"{out}/table")
-    stream = message_stream(spark, folder).dropDuplicates(POSITION_COLS)
+    stream = drop_redelivered(message_stream(spark, folder))
     run_available_now(stream, sink, f"{out}/checkpoint")
     return sink.read(spark).drop("batch_id").select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
