@@ -77,6 +77,23 @@ class ScoringRouter:
                 cols.append(q(name))
         return batch.select(*cols)
 
+    def no_predictions(self, batch: DataFrame) -> DataFrame:
+        """An empty predictions table for ``batch`` (passthrough columns, contract, prediction, label)."""
+        schema = self.package.contract.schema()
+        cols = [q(c) for c in self.passthrough]
+        cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        cols += [F.lit(None).cast("double").alias("prediction"), q("timestamp"), F.lit(None).cast("string").alias("prediction_label")]
+        return batch.select(*cols).limit(0)
+
+    def quarantine_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Send the raw batch to the reject sink and empty this batch's predictions.
+
+        A replayed batch may take another route than its first attempt; emptying the batch's
+        predictions keeps every row in exactly one output when the sinks replace by batch id.
+        """
+        self.rejects(self.quarantined(batch), batch_id)
+        self.predictions(self.no_predictions(batch), batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         cached: list[DataFrame] = [batch]
@@ -94,7 +111,7 @@ class ScoringRouter:
                 if not self.quarantine:
                     raise
                 log.warning("batch %s failed while scoring (%s); quarantining it whole", batch_id, type(err).__name__)
-                self.rejects(self.quarantined(batch), batch_id)
+                self.quarantine_batch(batch, batch_id)
                 return
             if reject_count:
                 self.rejects(rejects, batch_id)

@@ -81,7 +81,7 @@ def test_failed_batch_is_quarantined_whole_once(spark):
     router(_batch(spark, ['{"id":1,"amount":3,"k":1}']), 6)
     router(_batch(spark, ['{"id":1,"amount":"NaN","k":1}', '{"id":2,"amount":1,"k":1}', "{oops"]), 7)
     router(_batch(spark, ['{"id":1,"amount":70,"k":1}']), 8)
-    assert calls == [("predictions", 6, 1), ("rejects", 7, ["batch_failed"] * 3), ("predictions", 8, 1)]
+    assert calls == [("predictions", 6, 1), ("rejects", 7, ["batch_failed"] * 3), ("predictions", 7, 0), ("predictions", 8, 1)]
 
 
 def test_failing_dead_letter_sink_fails_the_batch(spark):
@@ -172,3 +172,23 @@ def test_envelope_columns_may_not_shadow_decoded_fields(spark):
     df = _batch(spark, PAYLOADS).withColumnRenamed("n", "id")
     with pytest.raises(ValueError):
         decode_messages(df, CONTRACT)
+
+
+def test_replay_that_quarantines_empties_the_first_attempts_predictions(spark):
+    out = run_dir(spark, "replay-test")
+    predictions, rejects = BatchFolderSink(f"{out}/p"), BatchFolderSink(f"{out}/r")
+    ScoringRouter(_package(spark, strict_vector=True), predictions, rejects, passthrough=["n"])(
+        _batch(spark, ['{"id":1,"amount":3,"k":1}', '{"id":2,"amount":4,"k":1}']), 0
+    )
+    assert predictions.read(spark).count() == 2
+
+    class Broken:
+        def transform(self, df):
+            raise RuntimeError("model store unreachable")
+
+    broken = Package(_package(spark).spec, Broken())
+    ScoringRouter(broken, predictions, rejects, passthrough=["n"])(
+        _batch(spark, ['{"id":1,"amount":3,"k":1}', '{"id":2,"amount":4,"k":1}']), 0
+    )
+    assert predictions.read(spark).count() == 0
+    assert sorted(r["reason"] for r in rejects.read(spark).collect()) == ["batch_failed", "batch_failed"]
