@@ -228,18 +228,21 @@ class LatestByIdTable:
 
     Merge-on-read: each micro-batch writes only its own newest row per id to a delta folder named by
     its batch id (a replay overwrites its own folder), so a merge costs as much as the batch, not the
-    table.  Reading reduces all deltas to the newest row per id, a distributed aggregation with
-    map-side combine.  The newest row is the greatest (timestamp, partition, offset), a maximum, so
-    the result is the same whatever order the batches come in and an older message never replaces a
-    newer one.
+    table.  Every ``compact_every`` batches the newest rows so far are written as a snapshot; a read
+    takes the latest snapshot and only the deltas after it (pruned by the ``batch_id`` partition),
+    so reads do not grow with the number of batches.  The newest row is the greatest (timestamp,
+    partition, offset), a maximum, so the result is the same whatever order the batches come in and
+    an older message never replaces a newer one.
     """
 
     ORDER = ("timestamp", "partition", "offset")
 
-    def __init__(self, path: str, columns):
+    def __init__(self, path: str, columns, compact_every: int = 100):
         self.path = path.rstrip("/")
         self.columns = list(columns)
+        self.compact_every = compact_every
         self.deltas = BatchFolderSink(f"{self.path}/deltas")
+        self.snapshots = f"{self.path}/snapshots"
 
     def newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*[q(c) for c in self.columns]), F.struct(*[q(c) for c in self.ORDER]))
@@ -247,10 +250,38 @@ class LatestByIdTable:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.deltas(self.newest(batch.select(*[q(c) for c in self.columns])), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id, batch.select(*[q(c) for c in self.columns]).schema)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        deltas = self.deltas.read(spark, spark.createDataFrame([], schema).schema)
-        return self.newest(deltas.select(*[q(c) for c in self.columns]))
+    def compact(self, spark: SparkSession, upto: int, schema) -> None:
+        """Write the newest row per id over batches up to ``upto`` as a snapshot."""
+        self.read(spark, schema, upto).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None):
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+        except Exception:
+            return None, None
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        last = snaps.agg(F.max("upto")).first()[0]
+        if last is None:
+            return None, None
+        return last, snaps.where(F.col("upto") == last).drop("upto")
+
+    def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
+        if isinstance(schema, str):
+            schema = spark.createDataFrame([], schema).schema
+        deltas = self.deltas.read(spark, schema)
+        last, snapshot = self._latest_snapshot(spark, upto)
+        if last is not None:
+            deltas = deltas.where(F.col("batch_id") > last)
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        rows = deltas.select(*[q(c) for c in self.columns])
+        if snapshot is not None:
+            rows = snapshot.select(*[q(c) for c in self.columns]).unionByName(rows)
+        return self.newest(rows)
 
 
 def upsert_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,3 +192,24 @@ def test_replay_that_quarantines_empties_the_first_attempts_predictions(spark):
     )
     assert predictions.read(spark).count() == 0
     assert sorted(r["reason"] for r in rejects.read(spark).collect()) == ["batch_failed", "batch_failed"]
+
+
+def test_latest_by_id_compacts_without_changing_the_result(spark):
+    from scorewire.plans.service import LatestByIdTable
+
+    cols = ["id", "timestamp", "partition", "offset", "prediction"]
+    schema = "id int, timestamp timestamp, partition int, offset bigint, prediction double"
+    table = LatestByIdTable(run_dir(spark, "compact-test"), cols, compact_every=2)
+    batches = [
+        [(1, TS, 0, 1, 0.0), (2, TS, 0, 2, 0.0)],
+        [(1, TS, 0, 5, 1.0)],
+        [(3, TS, 0, 6, 2.0), (2, TS - dt.timedelta(days=1), 0, 7, 9.0)],
+        [(2, TS, 0, 8, 3.0)],
+        [(4, TS, 1, 1, 4.0)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, schema), batch_id)
+    got = sorted((r["id"], r["offset"], r["prediction"]) for r in table.read(spark, schema).collect())
+    assert got == [(1, 5, 1.0), (2, 8, 3.0), (3, 6, 2.0), (4, 1, 4.0)]
+    at_two = sorted((r["id"], r["offset"]) for r in table.read(spark, schema, upto=2).collect())
+    assert at_two == [(1, 5), (2, 2), (3, 6)]
