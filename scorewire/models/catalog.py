@@ -227,6 +227,11 @@ def catalog_spec(spark, folder: str, name: str) -> PackageSpec:
     return found
 
 
+def catalog_accepted_specs(spark, folder: str) -> list[PackageSpec]:
+    """Every accepted package of ``folder/packages.parquet``, by name (cached per process)."""
+    return sorted((s for s in _catalog(spark, folder).values() if isinstance(s, PackageSpec)), key=lambda s: s.name)
+
+
 def catalog_active_specs(spark, folder: str) -> dict[str, PackageSpec]:
     """Active package of every topic in ``folder/packages.parquet`` (cached per process).
 

@@ -12,13 +12,14 @@ of the shared folder and return what their sinks hold.  In production the same r
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.columns import q, utc_hour_start
 from scorewire.functions.encode import kafka_records
-from scorewire.models.catalog import catalog_active_spec, catalog_active_specs, catalog_spec, package_spec
-from scorewire.models.package import Package, load_saved_package
+from scorewire.models.catalog import PackageRefused, catalog_accepted_specs, catalog_active_spec, catalog_active_specs, catalog_spec
+from scorewire.models.package import Package, check_against_model, load_saved_package, package_path, stage_names
 from scorewire.operators.positions import distinct_positions
 from scorewire.operators.retries import retry_flags
 from scorewire.operators.routing import with_reasons
@@ -404,25 +405,20 @@ def check_package_models(spark: SparkSession, folder: str, model_root: str) -> D
     the model's stage classes, whether they match the sidecar's declared ``stages``, and the type of
     the ``prediction`` column.  Package metadata only reaches the driver: one small row per package.
     """
-    from scorewire.models.catalog import PackageRefused, accepted_packages
-    from scorewire.models.package import check_against_model, package_path, stage_names
-    from pyspark.ml import PipelineModel
-
-    packages = read_table(spark, folder, "packages")
     rows = []
-    for row in accepted_packages(packages).select("package_name", "stages").collect():
-        name, declared = row["package_name"], list(row["stages"] or [])
+    for spec in catalog_accepted_specs(spark, folder):
         try:
-            model = PipelineModel.load(package_path(model_root, name))
+            model = PipelineModel.load(package_path(model_root, spec.name))
         except Exception:
-            rows.append((name, "missing", "no_saved_model", None, None, None))
+            rows.append((spec.name, "missing", "no_saved_model", None, None, None))
             continue
         stages = stage_names(model)
+        matches = stages == list(spec.stages)
         try:
-            pred_type = check_against_model(spark, Package(package_spec(packages, name), model))
-            rows.append((name, "ok", None, stages, stages == declared, pred_type))
+            pred_type = check_against_model(spark, Package(spec, model))
+            rows.append((spec.name, "ok", None, stages, matches, pred_type))
         except PackageRefused as err:
-            rows.append((name, "refused", err.reason, stages, stages == declared, None))
+            rows.append((spec.name, "refused", err.reason, stages, matches, None))
     return spark.createDataFrame(
         rows,
         "package_name string, status string, reason string, model_stages array<string>, stages_match boolean, prediction_type string",
