@@ -62,6 +62,7 @@ def test_retry_flags_match_brute_force(spark):
         rows.append(("t", off % 3, off, key, value, ts))
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
     got = {(r["partition"], r["offset"]): r["is_retry"] for r in retry_flags(df, 900).collect()}
+    assert {(r["partition"], r["offset"]): r["is_retry"] for r in retry_flags(df, 900, bucket_s=900).collect()} == got
     ordered = sorted(rows, key=lambda r: (r[5], r[1], r[2]))
     want = {}
     for i, r in enumerate(ordered):
