@@ -375,7 +375,7 @@ def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataF
     Columns: topic, partition, offset, package_name, id, ``features`` (the decoded features as one
     compact JSON object in declaration order), prediction and prediction_label.  Each topic's rows
     are read with a pushed-down topic filter and scored by a narrow plan; the union adds no shuffle.
-    Rows whose prediction has no label are left out, as the service rejects them.
+    Every valid row is kept; a prediction missing from the label table gets a null label.
     """
     from scorewire.functions.encode import json_record
 
@@ -387,7 +387,7 @@ def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataF
         valid = route(rows, package, keep=["topic", "partition", "offset", "timestamp", "value"]).where(F.col("reason").isNull())
         scored = score_valid_rows(valid, package, passthrough=["topic", "partition", "offset"])
         parts.append(
-            scored.where(package.labels.is_mapped(F.col("prediction"))).select(
+            scored.select(
                 "topic", "partition", "offset", F.lit(package.name).alias("package_name"), "id",
                 json_record(package.contract.feature_names).alias("features"), "prediction", "prediction_label",
             )
