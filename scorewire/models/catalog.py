@@ -26,7 +26,6 @@ from scorewire.functions.contract import RESERVED_NAMES, TYPE_NAMES, Contract
 from scorewire.functions.labels import DECIMAL_KEY_SQL, LabelRule, rule_for_table
 
 SIDECAR_SCHEMA = "input_schema map<string,string>, output_labels map<string,string>"
-SIDECAR_COL = "__sidecar"
 
 BAD_JSON = "bad_json"
 MISSING_KEY = "missing_key"

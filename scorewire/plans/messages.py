@@ -26,18 +26,11 @@ from scorewire.operators.routing import (
 )
 from scorewire.session import read_table
 
-ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-
-
 def messages_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     """The archive; ``spread`` for row-wise heavy work (decoding), off where a shuffle comes first."""
     return read_table(spark, folder, "messages", spread=spread)
 
 
-def packages_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "packages")
-
-
 def topic_contracts(spark: SparkSession, folder: str) -> dict:
     return {topic: spec.contract for topic, spec in catalog_active_specs(spark, folder).items()}
 
