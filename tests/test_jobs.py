@@ -258,3 +258,18 @@ def test_service_publishes_one_record_per_prediction(spark, sf001):
     assert len(records) == len(predictions) and all(r["key"] is None for r in records)
     decoded = sorted((json.loads(bytes(r["value"]))["id"], json.loads(bytes(r["value"]))["prediction_label"]) for r in records)
     assert decoded == sorted((r["id"], r["prediction_label"]) for r in predictions)
+
+
+def test_resume_from_earliest_and_kafka_offsets(spark, sf001):
+    msgs = read_table(spark, sf001, "messages")
+    cms = read_table(spark, sf001, "offset_commits")
+    resume = commits.resume_offsets(cms, msgs, "mood-scorer", "reviews", start="earliest")
+    offsets = json.loads(commits.kafka_starting_offsets(resume))
+    bounds = {r["partition"]: (r["lo"], r["hi"]) for r in msgs.where("topic = 'reviews'").groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()}
+    assert set(offsets) == {"reviews"} and {int(p) for p in offsets["reviews"]} == set(bounds)
+    for p, off in offsets["reviews"].items():
+        lo, hi = bounds[int(p)]
+        assert lo <= off <= hi + 1
+    every = commits.stream_resume_from_commits(spark, sf001, start="earliest").count()
+    latest = commits.stream_resume_from_commits(spark, sf001, start="latest").count()
+    assert every >= latest
