@@ -109,3 +109,20 @@ def null_fields_expr(contract: Contract, value: Column, timestamp: Column) -> Co
         return F.when(parsed, F.filter(F.array(*names), lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
 
     return with_parsed(contract, value, missing)
+
+
+def unknown_fields(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
+    """Per (topic, field): message rows whose payload object carries a top-level field the topic's
+    contract does not declare (names compare exactly; a field repeated in one object counts once).
+
+    Payloads that are not one JSON object are left out.  Counting is one aggregation with map-side
+    combine, so a topic where every row carries the same stray field costs one row per task.
+    """
+    known = F.when(F.lit(False), F.array().cast("array<string>"))
+    for topic, contract in contracts.items():
+        known = known.when(F.col("topic") == F.lit(topic), F.array(*[F.lit(c) for c in contract.field_names]))
+    known = known.otherwise(F.array(F.lit("id")))
+    keys = F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
+    rows = messages.select("topic", known.alias("known"), keys.alias("keys")).where(F.col("keys").isNotNull())
+    fields = rows.select("topic", F.explode(F.array_except("keys", "known")).alias("field"))
+    return fields.groupBy("topic", "field").agg(F.count("*").alias("messages"))

@@ -17,6 +17,7 @@ from scorewire.models.catalog import catalog_active_spec, catalog_active_specs
 from scorewire.operators.positions import distinct_positions, late_rows, sample_per_group
 from scorewire.operators.routing import (
     NO_PACKAGE,
+    unknown_fields,
     classify_payload,
     null_fields_expr,
     per_topic,
@@ -122,17 +123,7 @@ def unknown_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
 
     Only payloads that parse as one JSON object count; a field repeated inside one object counts once.
     """
-    contracts = topic_contracts(spark, folder)
-    known = F.when(F.lit(False), F.array().cast("array<string>"))
-    for topic, contract in contracts.items():
-        known = known.when(F.col("topic") == F.lit(topic), F.array(*[F.lit(c) for c in contract.field_names]))
-    known = known.otherwise(F.array(F.lit("id")))
-    keys = F.json_object_keys(F.col("value").cast("string"))
-    rows = messages_table(spark, folder).select("topic", known.alias("known"), F.array_distinct(keys).alias("keys"))
-    fields = rows.where(F.col("keys").isNotNull()).select(
-        "topic", F.explode(F.array_except("keys", "known")).alias("field")
-    )
-    return fields.groupBy("topic", "field").agg(F.count("*").alias("messages"))
+    return unknown_fields(messages_table(spark, folder), topic_contracts(spark, folder))
 
 
 def valid_topic_rows(spark: SparkSession, folder: str, topics=None) -> DataFrame:

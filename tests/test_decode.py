@@ -121,3 +121,21 @@ def test_null_field_names_for_well_formed_payloads(spark):
     want = {7: ["id"], 12: ["t"], 19: ["id", "t", "x"]}
     for i, names in enumerate(got):
         assert names == want.get(i, []), CASES[i][0]
+
+
+def test_unknown_fields_count_rows_once_per_field(spark):
+    from scorewire.operators.routing import unknown_fields
+
+    # Payloads made up for the test.
+    payloads = [
+        '{"id":1,"t":"a","x":1,"note":"n","note":"again"}',
+        "{'id':2,'t':'b','ID':2,'clean_Text':'c'}",
+        '{"id":3,"t":"a","x":1} {"later": 1}',
+        '{"note": {"nested": 1}}',
+        '[{"note": 1}]',
+        '{"id":4,"t":"a"',
+        None,
+    ]
+    df = spark.createDataFrame([(p.encode() if p else None,) for p in payloads], "value binary").withColumn("topic", F.lit("t1"))
+    got = {(r["topic"], r["field"]): r["messages"] for r in unknown_fields(df, {"t1": CONTRACT}).collect()}
+    assert got == {("t1", "note"): 2, ("t1", "ID"): 1, ("t1", "clean_Text"): 1}
