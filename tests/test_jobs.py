@@ -273,3 +273,20 @@ def test_resume_from_earliest_and_kafka_offsets(spark, sf001):
     every = commits.stream_resume_from_commits(spark, sf001, start="earliest").count()
     latest = commits.stream_resume_from_commits(spark, sf001, start="latest").count()
     assert every >= latest
+
+
+def test_evaluation_counts_and_ratios_are_consistent(spark, sf001):
+    from scorewire.models.training import mood_holdout_rows
+
+    held = mood_holdout_rows(mood.labeled_texts(spark, sf001)).count()
+    rows = {r["class"]: r for r in mood.evaluate_mood_model(spark, sf001).collect()}
+    assert sorted(rows) == [0, 1, 2] and [rows[c]["label"] for c in range(3)] == ["good", "neutral", "bad"]
+    assert sum(r["support"] for r in rows.values()) == held == sum(r["predicted"] for r in rows.values())
+    for r in rows.values():
+        assert r["correct"] <= min(r["support"], r["predicted"])
+        if r["predicted"]:
+            assert math.isclose(r["precision"], r["correct"] / r["predicted"])
+        if r["support"]:
+            assert math.isclose(r["recall"], r["correct"] / r["support"])
+        if r["precision"] and r["recall"]:
+            assert math.isclose(r["f1"], 2 * r["precision"] * r["recall"] / (r["precision"] + r["recall"]))
