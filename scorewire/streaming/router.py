@@ -107,6 +107,7 @@ class ScoringRouter:
                 cached += [predictions, rejects]
                 predictions.count()
                 reject_count = rejects.count()
+                routed.unpersist()  # both results are cached now; free the decoded batch early
             except Exception as err:
                 if not self.quarantine:
                     raise
