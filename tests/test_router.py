@@ -213,3 +213,21 @@ def test_latest_by_id_compacts_without_changing_the_result(spark):
     assert got == [(1, 5, 1.0), (2, 8, 3.0), (3, 6, 2.0), (4, 1, 4.0)]
     at_two = sorted((r["id"], r["offset"]) for r in table.read(spark, schema, upto=2).collect())
     assert at_two == [(1, 5), (2, 2), (3, 6)]
+
+
+def test_package_with_a_plain_config_file_loads(spark, tmp_path):
+    path = tmp_path / "bands"
+    _package(spark).model.write().overwrite().save(str(path))
+    (path / "config.json").write_text(CONFIG)
+    loaded = load_package(spark, str(path))
+    assert loaded.contract == CONTRACT
+
+
+def test_spread_rows_only_shuffles_narrow_inputs(spark):
+    from scorewire.session import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread_rows(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_rows(narrow).rdd.getNumPartitions() == cores
