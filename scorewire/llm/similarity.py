@@ -25,11 +25,13 @@ from scorewire.llm.shingles import mix, shingle_sets
 from scorewire.session import ensure_checkpoint_dir
 
 WIDTH, PERCENT = 5, 80
-FIRST_ORDERS, PREFIX_ORDERS = 4, 2
+FIRST_ORDERS, PREFIX_ORDERS = 6, 2
 #: Frequent shingles that go last.  Which ones are in the list changes the work, never the result.
 FREQUENT = 1 << 16
 #: Shingles that are counted together in a task, and prefix shingles that one group compares.
 COUNTED, COMPARED = 1 << 21, 1 << 21
+#: Groups of prefix shingles even for small inputs, so that several tasks compare them.
+LEAST_GROUPS = 16
 #: Ids that are broadcast at most; beyond that Spark joins by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -213,9 +215,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     full = signed.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
     nodes = full.groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"))
 
-    # One link from each node to the smallest one with the same first shingle; two orders have to agree.
+    # Link each node to the most typical one with the same first shingle; two orders have to agree.  Near
+    # copies of one text differ most from each other and least from it, and it shares most first shingles.
     firsts = nodes.select("doc_id", F.posexplode("firsts").alias("ordering", "first"))
-    heads = firsts.groupBy("ordering", "first").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    shares = firsts.groupBy("ordering", "first").agg(F.count("*").alias("n")).where("n > 1")
+    firsts = firsts.join(shares, ["ordering", "first"]).checkpoint()
+    typical = firsts.groupBy("doc_id").agg(F.sum("n").alias("typical"))
+    heads = firsts.join(typical, "doc_id").groupBy("ordering", "first").agg(F.max(F.struct("typical", (-F.col("doc_id")).alias("least"))).alias("head"))
+    heads = heads.select("ordering", "first", (-F.col("head.least")).alias("a"))
     pairs = firsts.join(heads, ["ordering", "first"]).where("a != doc_id").groupBy("a", F.col("doc_id").alias("b")).count()
     links = _verified(docs, pairs.where("count > 1").select("a", "b").checkpoint(), width, percent).checkpoint()
     joined = connected_components(links)
@@ -223,7 +230,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     labelled = nodes.select("doc_id").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
     total = full.agg(F.sum("size")).first()[0] or 0
-    groups = 1 + total * (100 - percent) // 100 // COMPARED
+    groups = max(LEAST_GROUPS, total * (100 - percent) // 100 // COMPARED)
     more = _candidates(docs, labelled, _frequent(docs, width), groups, width, percent).checkpoint()
     links = links.unionByName(_verified(docs, more, width, percent))
     found = connected_components(links)
