@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scorewire.llm.sampling import labelled_texts
 
 #: Labelled texts per class that a model is fitted on.
-TEXTS_PER_CLASS = 1000
+TEXTS_PER_CLASS = 1500
 BUCKETS = 1 << 17
 LENGTHS = (4, 5)
 #: Brings means over many n-grams into the range where training moves quickly.
@@ -89,7 +89,7 @@ def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
     return found, shares[found].astype(np.float32)
 
 
-def fit_toxicity(texts: list[tuple[str, int]], dimensions: int = 2, steps: int = 60, rate: float = 0.2, decay: float = 1e-5, toxic_share: float = 0.3) -> ToxicityModel:
+def fit_toxicity(texts: list[tuple[str, int]], dimensions: int = 2, steps: int = 50, rate: float = 0.2, decay: float = 1.5e-5, toxic_share: float = 0.25) -> ToxicityModel:
     """Train on (text, label) pairs; label 1 is toxic.
 
     Toxic texts weigh ``toxic_share`` in the loss, whatever their number.  An n-gram that fewer than
