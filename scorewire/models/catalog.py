@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewire.functions.contract import RESERVED_NAMES, TYPE_NAMES, Contract
-from scorewire.functions.labels import DECIMAL_KEY_SQL, LabelRule, rule_for_table
+from scorewire.functions.labels import DECIMAL_KEY_SQL, LabelRule, LabelTableError, rule_for_table
 
 SIDECAR_SCHEMA = "input_schema map<string,string>, output_labels map<string,string>"
 
@@ -44,7 +44,7 @@ def refusal_reason(config_json: Column) -> tuple[Column, Column, Column]:
     bad_type = F.exists(F.map_values(schema_map), lambda t: t.isNull() | ~t.isin(list(TYPE_NAMES)))
     reserved = F.exists(F.map_keys(schema_map), lambda k: F.lower(k).isin(list(RESERVED_NAMES)))
     bad_key = F.exists(F.map_keys(labels_map), lambda k: ~k.rlike(DECIMAL_KEY_SQL))
-    keys_as_numbers = F.transform(F.map_keys(labels_map), lambda k: k.cast("double"))
+    keys_as_numbers = F.transform(F.map_keys(labels_map), lambda k: k.cast("double") + 0.0)  # -0 becomes 0
     collision = F.size(F.array_distinct(keys_as_numbers)) < F.size(keys_as_numbers)
     reason = (
         F.when(~is_object | config_json.isNull(), F.lit(BAD_JSON))
@@ -208,6 +208,8 @@ def _catalog(spark, folder: str) -> dict[str, PackageSpec | PackageRefused]:
                 specs[row["package_name"]] = _spec_from_row(row)
             except PackageRefused as err:
                 specs[row["package_name"]] = err
+            except LabelTableError as err:
+                specs[row["package_name"]] = PackageRefused(row["package_name"], str(err))
         _SPECS[key] = specs
     return _SPECS[key]
 

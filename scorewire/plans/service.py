@@ -40,8 +40,11 @@ ARCHIVE_FILES_PER_TRIGGER = 64
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = ARCHIVE_FILES_PER_TRIGGER) -> DataFrame:
-    """The message archive of ``folder`` (``messages.parquet``) read as a stream, in bounded batches."""
-    return archive_stream(spark, folder, "messages.parquet", max_files_per_trigger)
+    """The message archive of ``folder`` read as a stream, in bounded batches.
+
+    ``messages.parquet`` may be one file or a folder of files; the pattern in the path matches both.
+    """
+    return archive_stream(spark, f"{folder.rstrip('/')}/messages.parquet*", max_files_per_trigger=max_files_per_trigger)
 
 
 def resolve_package(spark: SparkSession, folder: str, name: str, model_root: str | None = None) -> Package:
@@ -178,10 +181,9 @@ def _complete_table_sink(path: str):
 
 
 def _latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """Rows of the last batch; a stream without input has written none, so an empty batch stands before the first."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    table = spark.read.parquet(path)
     last = table.agg(F.max("batch_id")).first()[0]
     return table.where(F.col("batch_id") == last).drop("batch_id")
 

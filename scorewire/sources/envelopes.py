@@ -57,7 +57,7 @@ def kafka_stream(
 def archive_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a folder of Parquet archive files (Kafka envelope schema) as a stream of files.
+    """Read Parquet archive files (Kafka envelope schema) as a stream; ``folder`` may hold a pattern.
 
     ``file_glob`` keeps only matching file names (for a folder shared with other tables).
     """
