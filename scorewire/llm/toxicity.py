@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scorewire.llm.sampling import labelled_texts
 
 #: Labelled texts per class that a model is fitted on.
-TEXTS_PER_CLASS = 1500
+TEXTS_PER_CLASS = 1000
 BUCKETS = 1 << 17
 LENGTHS = (4, 5)
 #: Brings means over many n-grams into the range where training moves quickly.
@@ -105,9 +105,11 @@ def fit_toxicity(texts: list[tuple[str, int]], dimensions: int = 2, steps: int =
     keep = np.bincount(buckets, minlength=BUCKETS)[buckets] >= 4
     used, items = np.unique(buckets[keep], return_inverse=True)
     docs, shares = docs[keep], shares[keep]
-    order = np.argsort(items, kind="stable")
-    # Sums over each text's n-grams and, for the gradient, over each n-gram's texts.
-    sums = lambda groups, values, size: np.stack([np.bincount(groups, column, size) for column in values.T], 1)
+    del found, buckets, keep
+
+    def sums(into: np.ndarray, rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """Shares times ``values`` of ``rows``, added up by ``into``: over n-grams, or for the gradient over texts."""
+        return np.stack([np.bincount(into, column[rows] * shares, size) for column in values.T], 1)
 
     vectors = np.zeros((len(used), dimensions))
     softmax, bias = np.random.default_rng(0).normal(0, 1, (dimensions, 2)), np.zeros((1, 2))
@@ -115,12 +117,12 @@ def fit_toxicity(texts: list[tuple[str, int]], dimensions: int = 2, steps: int =
     wanted = np.eye(2)[labels]
     weight = (wanted * [1 - toxic_share, toxic_share] / wanted.sum(0)).sum(1, keepdims=True)
     for step in range(1, steps + 1):
-        means = SCALE * sums(docs, vectors[items] * shares[:, None], len(texts))
+        means = SCALE * sums(docs, items, vectors, len(texts))
         logits = means @ softmax + bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
         error = (odds / odds.sum(1, keepdims=True) - wanted) * weight
         back = SCALE * error @ softmax.T
-        slopes = [sums(items[order], back[docs[order]] * shares[order, None], len(used)) + decay * vectors, means.T @ error, error.sum(0, keepdims=True)]
+        slopes = [sums(items, docs, back, len(used)) + decay * vectors, means.T @ error, error.sum(0, keepdims=True)]
         for value, slope, (first, second) in zip(values, slopes, moments):
             first += 0.1 * (slope - first)
             second += 0.02 * (slope**2 - second)
