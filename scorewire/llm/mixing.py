@@ -49,7 +49,8 @@ def _groups(sized: DataFrame, sources: DataFrame) -> DataFrame:
     rate = F.least(balancing_rate(F.col("source_size"), F.col("target")), F.lit(float(MOST_COPIES)))
     own = sources.select(F.struct("source").alias("__source"), "source_size", "target", rate.alias("__rate"), F.ceil(F.col("n_docs") / GROUP).alias("__n"))
     rows = sized.withColumn("__source", F.struct("source")).join(own, "__source")
-    return rows.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.col("__n")))
+    # Without this, Spark would keep each source in the one partition that the join put it in.
+    return rows.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.col("__n"))).repartition("__source", "__group")
 
 
 def source_sizes(sized: DataFrame) -> DataFrame:
