@@ -43,7 +43,7 @@ def _needed(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * sizes // (100 + percent))
 
 
-def _prefix(size: int, percent: int) -> int:
+def _prefix(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return size - -(-percent * size // 100) + 1
 
 
@@ -126,7 +126,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
 def _candidates(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, groups: int, width: int, percent: int) -> DataFrame:
     """Pairs of nodes in different components whose prefixes share enough shingles under every order.
 
-    ``nodes`` has ``doc_id`` and ``component``.
+    ``nodes`` has ``doc_id`` and ``component``.  Sets with too few frequent shingles to be similar by these
+    alone must share a rare one, and all their rare ones are in the prefixes (or no frequent ones are).  So
+    frequent shingles make no pairs of them, and variants of a common text don't all meet each other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -139,30 +141,36 @@ def _candidates(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, groups:
                 for doc_id, component, own in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), shingle_sets(part.column(1), width)):
                     length = _prefix(len(own), percent)
                     last = late[np.minimum(np.searchsorted(late, own), len(late) - 1)] == own if len(late) else np.zeros(len(own), bool)
+                    common = int(last.sum())
+                    rare = min(length, len(own) - common)
                     for ordering in range(PREFIX_ORDERS):
                         keys = mix(own, 11 + ordering)
                         first = np.sort(keys[~last])[:length]
                         if len(first) < length:
                             first = np.concatenate((first, np.sort(keys[last])[: length - len(first)]))
+                        if 100 * common < percent * len(own):
+                            first = first[:rare]
                         group = first % np.uint64(groups)
                         order = np.argsort(group, kind="stable")
                         present, starts = np.unique(group[order], return_index=True)
                         rows += [
-                            (int(number) * PREFIX_ORDERS + ordering, doc_id, component, len(own), tokens.tobytes())
-                            for number, tokens in zip(present, np.split(first[order], starts[1:]))
+                            (int(number) * PREFIX_ORDERS + ordering, doc_id, component, len(own), common, int((places < rare).sum()), first[places].tobytes())
+                            for number, places in zip(present, np.split(order, starts[1:]))
                         ]
-                columns = zip(*rows) if rows else [()] * 5
-                kinds = [pa.int64()] * 4 + [pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "doc_id", "component", "size", "shingles"])
+                columns = zip(*rows) if rows else [()] * 7
+                kinds = [pa.int64()] * 6 + [pa.binary()]
+                names = ["part", "doc_id", "component", "size", "frequent", "rare", "shingles"]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     def meet(group: pa.Table) -> pa.Table:
-        docs_, components, sizes = (group.column(name).to_numpy() for name in ("doc_id", "component", "size"))
+        docs_, components, sizes, often, rare = (group.column(name).to_numpy() for name in ("doc_id", "component", "size", "frequent", "rare"))
         blobs = group.column("shingles").combine_chunks()
         counts = np.array([len(x.as_buffer()) // 8 for x in blobs])
         shingles = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in blobs])
         owners = np.repeat(np.arange(len(counts)), counts)
+        is_rare = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts) < rare[owners]
         order = np.lexsort((components[owners], shingles))
-        shingles, owners = shingles[order], owners[order]
+        shingles, owners, is_rare = shingles[order], owners[order], is_rare[order]
         # Where each shingle's rows end, and where those of the same component among them end.
         new = np.append(shingles[1:] != shingles[:-1], True)
         new_part = new | np.append(components[owners[1:]] != components[owners[:-1]], True)
@@ -178,20 +186,26 @@ def _candidates(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, groups:
             right = part_ends[left] + np.arange(len(left)) - np.repeat(np.cumsum(own) - own, own)
             x, y = owners[left], owners[right]
             fits = 100 * np.minimum(sizes[x], sizes[y]) >= percent * np.maximum(sizes[x], sizes[y])
+            fits &= is_rare[left] | (np.minimum(often[x], often[y]) >= _needed(sizes[x] + sizes[y], percent))
             x, y = x[fits], y[fits]
             codes.append(np.minimum(x, y) * len(counts) + np.maximum(x, y))
             begin = end
         pairs, found = np.unique(np.concatenate(codes), return_counts=True)
         x, y = pairs // len(counts), pairs % len(counts)
-        prefixes = np.array([size - _prefix(size, percent) for size in sizes.tolist()], np.int64)
+        lengths = _prefix(sizes, percent)
+        rest = np.maximum((sizes - lengths)[x], (sizes - lengths)[y])
+        # Frequent shingles in both prefixes that made no pairs may all be shared.
+        left_out = np.minimum(often[x], often[y]) < _needed(sizes[x] + sizes[y], percent)
+        spare = np.maximum(0, lengths - (sizes - often))
+        rest += np.where(left_out, np.minimum(spare[x], spare[y]), 0)
         columns = [
             np.minimum(docs_[x], docs_[y]), np.maximum(docs_[x], docs_[y]), sizes[x] + sizes[y],
-            np.maximum(prefixes[x], prefixes[y]), np.full(len(x), int(group.column("part")[0].as_py()) % PREFIX_ORDERS), found,
+            rest, np.full(len(x), int(group.column("part")[0].as_py()) % PREFIX_ORDERS), found,
         ]
         return pa.table(columns, schema=_PAIRS)
 
     rows = _among(docs, nodes).select("doc_id", "text", "component")
-    prefixes = rows.mapInArrow(emit, "part long, doc_id long, component long, size long, shingles binary")
+    prefixes = rows.mapInArrow(emit, "part long, doc_id long, component long, size long, frequent long, rare long, shingles binary")
     met = prefixes.groupBy("part").applyInArrow(meet, "a long, b long, sizes long, rest long, ordering long, shared long")
     enough = lambda ordering: F.sum(F.when(F.col("ordering") == ordering, F.col("shared")).otherwise(0))
     needed = F.greatest(F.lit(1), F.ceil(percent * F.col("sizes") / (100 + percent)) - F.col("rest"))
