@@ -83,6 +83,17 @@ def decode_messages(
     )
 
 
+def envelope_column(name: str, contract: Contract) -> str:
+    """What the message column ``name`` is called beside the decoded fields.
+
+    A feature keeps its name; a message column (or ``reason``) of the same name is called ``message_<name>``.
+    """
+    taken = {field.lower() for field in contract.field_names}
+    while name.lower() in taken:
+        name = f"message_{name}"
+    return name
+
+
 def is_complete(names: Sequence[str]) -> Column:
     """True when every named column is non-null (NaN counts as a value)."""
     return reduce(lambda a, b: a & b, [q(n).isNotNull() for n in names])
@@ -103,8 +114,8 @@ def reject_reason(contract: Contract, value_col: str = "value", ts_col: str = "t
 def with_route(
     decoded: DataFrame, contract: Contract, value_col: str = "value", ts_col: str = "timestamp"
 ) -> DataFrame:
-    """Add ``reason`` (null when valid) and drop the hidden decode columns."""
-    return decoded.withColumn("reason", reject_reason(contract, value_col, ts_col)).drop(
+    """Add ``reason`` (null when valid; see :func:`envelope_column`) and drop the hidden decode columns."""
+    return decoded.withColumn(envelope_column("reason", contract), reject_reason(contract, value_col, ts_col)).drop(
         PARSED_COL, CORRUPT_COL
     )
 

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 
 def retry_flags(rows: DataFrame, window_s: int = 900, bucket_s: int = 60) -> DataFrame:
-    """Add ``is_retry`` to rows with topic, partition, offset, key, value and timestamp (one per position)."""
+    """Add ``is_retry`` to rows with topic, partition, offset, key, timestamp and value (one per position).
+
+    Rows may have the payload's SHA-256 as ``digest`` instead of ``value``.
+    """
+    digest = F.col("digest") if "digest" in rows.columns else F.sha2(F.col("value"), 256)
     width = int(window_s) * 1_000_000
-    keyed = rows.withColumn("__digest", F.sha2(F.col("value"), 256)).withColumn(
+    keyed = rows.withColumn("__digest", digest).withColumn(
         "__bucket", F.floor(F.unix_micros("timestamp") / F.lit(int(bucket_s) * 1_000_000))
     )
     group = ["topic", "key", "__digest"]

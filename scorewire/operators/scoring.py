@@ -7,6 +7,8 @@
 * rejects: the passthrough columns, ``timestamp``, the original ``value`` unchanged, the decoded
   fields and ``reason``.
 
+A passthrough column, or ``reason``, that has the name of a feature is called ``message_<name>`` in both.
+
 Everything is narrow: the plan has one JSON parse per row, the model's own stages and no exchange,
 so scoring scales with the number of input partitions and never shuffles.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.functions.columns import q
-from scorewire.functions.decode import UNMAPPED_PREDICTION, decode_messages, with_route
+from scorewire.functions.decode import UNMAPPED_PREDICTION, decode_messages, envelope_column, with_route
 from scorewire.functions.labels import LabelRule
 from scorewire.models.package import Package
 
@@ -39,6 +41,10 @@ def route(df: DataFrame, package_or_contract, keep: Sequence[str] | None = None)
     return with_route(decode_messages(df, contract, keep=keep), contract)
 
 
+def _beside(names: Sequence[str], package: Package) -> list[str]:
+    return [envelope_column(name, package.contract) for name in names]
+
+
 def label_column(prediction: Column, rule: LabelRule, on_unmapped: str = "reject") -> Column:
     """The label of ``prediction`` under ``rule``.
 
@@ -60,6 +66,8 @@ def transform_valid(valid: DataFrame, package: Package, passthrough: Sequence[st
 
     The model sees ``id``, the features and ``timestamp`` (and the passthrough columns, which fitted
     MLlib stages carry along untouched); token, vector and probability columns are projected away.
+    The prediction goes through a generator, which later filters on it or its label don't pass, so the
+    model runs once per row.
     """
     fields = package.contract.field_names
     model_input = valid.select(*[q(c) for c in passthrough], *[q(c) for c in fields], q("timestamp"))
@@ -67,7 +75,7 @@ def transform_valid(valid: DataFrame, package: Package, passthrough: Sequence[st
     return scored.select(
         *[q(c) for c in passthrough],
         *[q(c) for c in fields],
-        F.col("prediction").cast("double").alias("prediction"),
+        F.explode(F.array(F.col("prediction").cast("double"))).alias("prediction"),
         q("timestamp"),
     )
 
@@ -81,27 +89,35 @@ def with_labels(scored: DataFrame, rule: LabelRule, on_unmapped: str = "reject")
 
 def route_for_scoring(df: DataFrame, package: Package, passthrough: Sequence[str] = ()) -> DataFrame:
     """Decode an envelope table by the package contract and add ``reason`` (null when valid)."""
-    return route(df, package, keep=[*passthrough, "timestamp", "value"])
+    named = df.select(*[q(c).alias(n) for c, n in zip(passthrough, _beside(passthrough, package))], "timestamp", "value")
+    return route(named, package)
 
 
-def split_scored(
+def label_routed(
     routed: DataFrame,
     package: Package,
     passthrough: Sequence[str] = (),
     on_unmapped: str = "reject",
     rule: LabelRule | None = None,
+) -> DataFrame:
+    """The valid rows of a routed table with prediction, label and ``__mapped``."""
+    valid = routed.where(q(envelope_column("reason", package.contract)).isNull())
+    scored = transform_valid(valid, package, [*_beside(passthrough, package), "value"])
+    return with_labels(scored, rule or package.labels, on_unmapped)
+
+
+def split_labeled(
+    routed: DataFrame, labeled: DataFrame, package: Package, passthrough: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """(predictions, rejects) from a routed table; both read ``routed``, so cache it to decode once."""
-    rule = rule or package.labels
-    passthrough = list(passthrough)
-    valid = routed.where(F.col("reason").isNull())
-    invalid = routed.where(F.col("reason").isNotNull())
-    labeled = with_labels(transform_valid(valid, package, [*passthrough, "value"]), rule, on_unmapped)
+    """(predictions, rejects) from a routed table and its labeled rows; cache both to decode and score once."""
+    reason = envelope_column("reason", package.contract)
+    passthrough = _beside(passthrough, package)
+    invalid = routed.where(q(reason).isNotNull())
     fields = package.contract.field_names
     out_cols = [*passthrough, *fields, "prediction", "timestamp", "prediction_label"]
     predictions = labeled.where(F.col("__mapped")).select(*[q(c) for c in out_cols])
-    reject_cols = [*passthrough, "timestamp", "value", *fields, "reason"]
-    unmapped = labeled.where(~F.col("__mapped")).withColumn("reason", F.lit(UNMAPPED_PREDICTION))
+    reject_cols = [*passthrough, "timestamp", "value", *fields, reason]
+    unmapped = labeled.where(~F.col("__mapped")).withColumn(reason, F.lit(UNMAPPED_PREDICTION))
     rejects = invalid.select(*[q(c) for c in reject_cols]).unionByName(unmapped.select(*[q(c) for c in reject_cols]))
     return predictions, rejects
 
@@ -120,7 +136,7 @@ def score_messages(
     ``unmapped_prediction``.  Each input row lands in exactly one of the two outputs.
     """
     routed = route_for_scoring(df, package, passthrough)
-    return split_scored(routed, package, passthrough, on_unmapped, rule)
+    return split_labeled(routed, label_routed(routed, package, passthrough, on_unmapped, rule), package, passthrough)
 
 
 def score_valid_rows(valid: DataFrame, package: Package, passthrough: Sequence[str] = (), rule: LabelRule | None = None) -> DataFrame:

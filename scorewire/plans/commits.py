@@ -91,24 +91,16 @@ def stream_resume_from_commits(
 ) -> DataFrame:
     """The positions a restarted query still has to process, each once, with their validity.
 
-    Committed progress is read first; it is one row per partition (bounded by the topic's partition
-    count), so it is brought to the driver and turned into a per-partition offset filter that the
-    Parquet scan can use, just as the Kafka source would take it as ``startingOffsets``.
+    Where to resume is one row per partition of the topic, so it is broadcast.  Payloads are validated
+    before repeated positions are removed, and so never shuffled.
     """
     messages = read_table(spark, folder, "messages")
     commits = read_table(spark, folder, "offset_commits")
-    resume = {r["partition"]: r["resume_offset"] for r in resume_offsets(commits, messages, query_name, topic, start).collect()}
-    if not resume:
-        return spark.createDataFrame([], "partition int, offset bigint, timestamp timestamp, valid boolean")
-    wanted = F.lit(False)
-    for partition, offset in resume.items():
-        wanted = wanted | ((F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(offset)))
-    rows = messages.where((F.col("topic") == F.lit(topic)) & wanted)
+    resume = F.broadcast(resume_offsets(commits, messages, query_name, topic, start))
+    rows = messages.where(F.col("topic") == F.lit(topic)).join(resume, ["topic", "partition"]).where("offset >= resume_offset")
     contract = catalog_active_spec(spark, folder, topic).contract
-    pending = distinct_positions(rows, ("partition", "offset"))
-    return pending.select(
-        "partition", "offset", "timestamp", topic_reason({topic: contract}).isNull().alias("valid")
-    )
+    valid = topic_reason({topic: contract}).isNull().alias("valid")
+    return distinct_positions(rows.select("partition", "offset", "timestamp", valid), ("partition", "offset"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the commit-log jobs.

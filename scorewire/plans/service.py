@@ -6,8 +6,8 @@ from ``labeled_texts`` (see :mod:`scorewire.plans.mood`).
 
 Streaming jobs read the topic's Parquet archive as a file stream with the Kafka envelope schema, run
 until everything present is processed (``availableNow``), checkpoint progress under a fresh folder
-of the shared folder and return what their sinks hold.  In production the same router is attached to
-:func:`scorewire.sources.envelopes.kafka_stream`, which caps each micro-batch at 1,000 offsets.
+of the shared folder and return what their sinks hold.  The service takes at most 1,000 offsets per
+micro-batch, as :func:`scorewire.sources.envelopes.kafka_stream` does in production; backfills take more.
 """
 
 from __future__ import annotations
@@ -15,17 +15,19 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from scorewire.functions.columns import q, utc_hour_start
+from scorewire.functions.decode import envelope_column
 from scorewire.functions.encode import kafka_records
 from scorewire.models.catalog import PackageRefused, catalog_accepted_specs, catalog_active_spec, catalog_active_specs, catalog_spec
 from scorewire.models.package import Package, check_against_model, load_saved_package, package_path, stage_names
 from scorewire.operators.positions import distinct_positions
 from scorewire.operators.retries import retry_flags
 from scorewire.operators.routing import with_reasons
-from scorewire.operators.scoring import route, score_valid_rows
+from scorewire.operators.scoring import route, route_for_scoring, score_valid_rows
 from scorewire.plans import mood
-from scorewire.sources.envelopes import archive_stream
+from scorewire.sources.envelopes import DEFAULT_MAX_OFFSETS_PER_TRIGGER, archive_stream, sliced_stream
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
 from scorewire.streaming.dedupe import drop_redelivered
@@ -35,6 +37,9 @@ from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 POSITION_COLS = ["topic", "partition", "offset"]
 
 
+# Offsets that a backfill scores at once.  A batch that fails while scoring is rejected whole, and no other.
+BACKFILL_OFFSETS = 10_000
+
 # Archive files one micro-batch may take, so a large archive is worked off in bounded steps.
 ARCHIVE_FILES_PER_TRIGGER = 64
 
@@ -78,51 +83,55 @@ class ServiceRun:
             self.package, FanOutSink(self.predictions, self.published), self.errors, passthrough=POSITION_COLS
         )
 
-    def stream(self, max_files_per_trigger: int | None = ARCHIVE_FILES_PER_TRIGGER) -> DataFrame:
-        source = message_stream(self.spark, self.folder, max_files_per_trigger)
-        return source.where(F.col("topic") == F.lit(self.topic))
-
-    def run_stream(self) -> ServiceRun:
-        run_available_now(self.stream(), self.router, f"{self.out}/checkpoint")
-        return self
-
-    def run_backfill(self) -> ServiceRun:
-        archive = read_table(self.spark, self.folder, "messages", spread=True).where(F.col("topic") == F.lit(self.topic))
-        score_table(self.router, archive)
+    def run(self, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> ServiceRun:
+        """Stream the topic's archive, at most ``offsets`` offsets per micro-batch."""
+        archive = read_table(self.spark, self.folder, "messages").where(F.col("topic") == F.lit(self.topic))
+        run_available_now(sliced_stream(archive, f"{self.out}/intake", offsets), self.router, f"{self.out}/checkpoint")
         return self
 
     def prediction_rows(self) -> DataFrame:
         cols = [*self.package.contract.field_names, "prediction", "timestamp", "prediction_label"]
-        return self.predictions.read(self.spark).select(*[q(c) for c in cols])
+        return self.prediction_table().select(*[q(c) for c in cols])
+
+    def prediction_table(self) -> DataFrame:
+        """What the predictions folder holds, with ``batch_id``; a topic without messages has written nothing."""
+        features = [StructField(f.name, f.dataType) for f in self.package.contract.schema().fields]
+        rest = StructType.fromDDL("prediction double, timestamp timestamp, prediction_label string")
+        return self.predictions.read(self.spark, StructType([*features, *rest.fields]))
 
     def published_records(self) -> DataFrame:
         """The records delivered for the predictions topic: ``key`` (null) and ``value`` (JSON bytes)."""
-        return self.published.read(self.spark).select("key", "value")
+        return self.published.read(self.spark, "key string, value string").select("key", "value")
 
     def error_rows(self) -> DataFrame:
-        return self.errors.read(self.spark).select("topic", "partition", "offset", "timestamp", "value", "reason")
+        named = {name: self.router.column(name) for name in ("topic", "partition", "offset", "timestamp", "value", "reason")}
+        kinds = ["string", "int", "bigint", "timestamp", "binary", "string"]
+        schema = ", ".join(f"{name} {kind}" for name, kind in zip(named.values(), kinds))
+        return self.errors.read(self.spark, schema).select(*[q(column).alias(name) for name, column in named.items()])
 
 
 def stream_score_topic(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:
     """Stream a topic through its active package; the final content of the predictions output."""
-    return ServiceRun(spark, folder, topic, model_root).run_stream().prediction_rows()
+    return ServiceRun(spark, folder, topic, model_root).run().prediction_rows()
 
 
 def stream_error_topic(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:
     """Stream a topic through its active package; the final content of the dead-letter output."""
-    return ServiceRun(spark, folder, topic, model_root).run_stream().error_rows()
+    return ServiceRun(spark, folder, topic, model_root).run().error_rows()
 
 
-def backfill_score_archive(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:
-    """Score a topic's whole archive as one bounded batch; rejects go to an error table."""
-    return ServiceRun(spark, folder, topic, model_root).run_backfill().prediction_rows()
+def backfill_score_archive(
+    spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None, offsets: int = BACKFILL_OFFSETS
+) -> DataFrame:
+    """Score a topic's whole archive in slices of ``offsets`` offsets; rejects go to an error table."""
+    return ServiceRun(spark, folder, topic, model_root).run(offsets).prediction_rows()
 
 
 def file_sink_predictions(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:
     """Stream a topic into a folder table, one replaceable directory per micro-batch, with batch_id."""
-    run = ServiceRun(spark, folder, topic, model_root).run_stream()
+    run = ServiceRun(spark, folder, topic, model_root).run()
     cols = [*run.package.contract.field_names, "prediction", "timestamp", "prediction_label", "batch_id"]
-    return run.predictions.read(spark).select(*[q(c) for c in cols])
+    return run.prediction_table().select(*[q(c) for c in cols])
 
 
 # ---------------------------------------------------------------- request drops
@@ -156,9 +165,8 @@ def batch_reject_requests(spark: SparkSession, folder: str, package: str = "mood
     spec = catalog_spec(spark, folder, package)
     requests = read_table(spark, folder, "requests", spread=True).select("value", "timestamp")
     routed = route(requests, spec.contract, keep=["timestamp", "value"])
-    return routed.where(F.col("reason").isNotNull()).select(
-        *[q(c) for c in spec.contract.field_names], "timestamp", "value", "reason"
-    )
+    reason = q(envelope_column("reason", spec.contract))
+    return routed.where(reason.isNotNull()).select(*[q(c) for c in spec.contract.field_names], "timestamp", "value", reason)
 
 
 # ---------------------------------------------------------------- published records
@@ -323,14 +331,16 @@ def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_retries(spark: SparkSession, folder: str, window_s: int = 900) -> DataFrame:
     """Stream the archive and drop producer retries (same topic, key and payload within 15 minutes).
 
-    Each micro-batch is staged; the retry test then runs over the staged rows with the skew-aware
+    Each micro-batch is staged with digests in place of payloads; the retry test then runs over the staged rows with the skew-aware
     operator :func:`scorewire.operators.retries.retry_flags`, so a retry is found even when its
     original arrived in an earlier micro-batch.
     """
     ensure_checkpoint_dir(spark)
     out = run_dir(spark, "dedupe-retries")
-    staged = BatchFolderSink(f"{out}/staged", columns=["topic", "partition", "offset", "key", "value", "timestamp"])
-    run_available_now(message_stream(spark, folder), staged, f"{out}/checkpoint")
+    staged = BatchFolderSink(f"{out}/staged")
+    digest = F.sha2("value", 256).alias("digest")
+    messages = message_stream(spark, folder).select("topic", "partition", "offset", "key", digest, "timestamp")
+    run_available_now(messages, staged, f"{out}/checkpoint")
     rows = distinct_positions(staged.read(spark).drop("batch_id"))
     flagged = retry_flags(rows, window_s)
     return flagged.where(~F.col("is_retry")).select("topic", "partition", "offset", "key", "timestamp")
@@ -386,11 +396,13 @@ def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataF
     for topic, spec in sorted(catalog_active_specs(spark, folder).items()):
         package = resolve_package(spark, folder, spec.name, model_root)
         rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
-        valid = route(rows, package, keep=["topic", "partition", "offset", "timestamp", "value"]).where(F.col("reason").isNull())
-        scored = score_valid_rows(valid, package, passthrough=["topic", "partition", "offset"])
+        positions = [envelope_column(name, package.contract) for name in POSITION_COLS]
+        routed = route_for_scoring(rows, package, POSITION_COLS)
+        valid = routed.where(q(envelope_column("reason", package.contract)).isNull())
+        scored = score_valid_rows(valid, package, passthrough=positions)
         parts.append(
             scored.select(
-                "topic", "partition", "offset", F.lit(package.name).alias("package_name"), "id",
+                *[q(column).alias(name) for name, column in zip(POSITION_COLS, positions)], F.lit(package.name).alias("package_name"), "id",
                 json_record(package.contract.feature_names).alias("features"), "prediction", "prediction_label",
             )
         )

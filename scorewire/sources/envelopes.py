@@ -8,6 +8,7 @@ scoring code runs on all of them.  The Kafka adapters only assemble options; the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 KAFKA_ENVELOPE = StructType(
@@ -26,32 +27,44 @@ KAFKA_ENVELOPE = StructType(
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 1000
 
 
-def kafka_stream(
-    spark: SparkSession,
+def kafka_options(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
     fail_on_data_loss: bool = False,
     **options: str,
-) -> DataFrame:
-    """Subscribe to a topic.  Expired offsets are skipped rather than failing the query by default.
+) -> dict[str, str]:
+    """Source options for one topic.  Expired offsets are skipped rather than failing the query by default.
 
     ``starting_offsets`` is ``latest``, ``earliest`` or a JSON of per-partition offsets, as produced
     by :func:`scorewire.plans.commits.kafka_starting_offsets`.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
-    )
+    found = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
     if max_offsets_per_trigger is not None:
-        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+        found["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    return found | options
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **settings) -> DataFrame:
+    """Subscribe to a topic; ``settings`` are those of :func:`kafka_options`."""
+    return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic, **settings)).load()
+
+
+def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+    """Stream a bounded message table with at most ``offsets`` offsets of one partition per micro-batch.
+
+    One job lays the table out under ``path``, a new folder, with one file per slice.
+    """
+    number = F.floor(F.col("offset") / offsets)
+    sliced = archive.select(*KAFKA_ENVELOPE.fieldNames(), F.concat_ws("-", "topic", "partition", number).alias("slice"))
+    sliced.repartition("slice").write.partitionBy("slice").parquet(path)
+    return archive_stream(archive.sparkSession, f"{path}/slice=*", max_files_per_trigger=1)
 
 
 def archive_stream(

@@ -2,18 +2,20 @@
 
 Per batch, in this order:
 
-1. decode and validate the batch once (cached), then score and label it and cache the two results;
+1. decode and validate the batch once (cached), then score and label its valid rows once (cached);
    counting the cached rows forces every model stage to run on every row, so a model failure
    surfaces here, before any write;
 2. if scoring failed (for instance a NaN feature reaching a ``VectorAssembler``), send the whole raw
    batch once to the reject sink with reason ``batch_failed`` and return, so the stream goes on;
-3. otherwise write the rejects first, and only if there are any;
+3. otherwise write the rejects first, and only if there are any; if there are none, clear what an
+   earlier attempt at this batch may have left in a sink that can do so;
 4. then write the predictions.
 
 A failing sink is not swallowed: the error propagates, Spark does not commit the batch and the batch
 is replayed on restart.  With ``on_sink_error="quarantine"`` a failing predictions sink instead sends
-the raw batch to the reject sink and the stream goes on (at-most-once for those predictions).  With a :class:`~scorewire.streaming.sinks.BatchFolderSink` a replay replaces
-its own output folders, so replays never duplicate rows.  The same router serves a static table as
+the raw batch to the reject sink and the stream goes on (at-most-once for those predictions).  With a
+:class:`~scorewire.streaming.sinks.BatchFolderSink` a replay replaces its own output folders, so replays
+never duplicate rows.  The same router serves a static table as
 one batch (see :func:`score_table`).
 """
 
@@ -27,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.functions.columns import q
-from scorewire.functions.decode import BATCH_FAILED
+from scorewire.functions.decode import BATCH_FAILED, envelope_column
 from scorewire.functions.labels import LabelRule
 from scorewire.models.package import Package
-from scorewire.operators.scoring import route_for_scoring, split_scored
+from scorewire.operators.scoring import label_routed, route_for_scoring, split_labeled
 
 Sink = Callable[[DataFrame, int], None]
 log = logging.getLogger(__name__)
@@ -61,26 +63,20 @@ class ScoringRouter:
         self.quarantine = quarantine
         self.on_sink_error = on_sink_error
 
-    def reject_columns(self) -> list[str]:
-        return [*self.passthrough, "timestamp", "value", *self.package.contract.field_names, "reason"]
+    def column(self, name: str) -> str:
+        """What the passthrough column ``name``, or ``reason``, is called in the outputs."""
+        return envelope_column(name, self.package.contract)
 
     def quarantined(self, batch: DataFrame) -> DataFrame:
         """The raw batch as rejects with reason ``batch_failed`` and no decoded fields."""
-        schema = self.package.contract.schema()
-        cols = []
-        for name in self.reject_columns():
-            if name == "reason":
-                cols.append(F.lit(BATCH_FAILED).alias("reason"))
-            elif name in schema.fieldNames():
-                cols.append(F.lit(None).cast(schema[name].dataType).alias(name))
-            else:
-                cols.append(q(name))
-        return batch.select(*cols)
+        cols = [*[q(c).alias(self.column(c)) for c in self.passthrough], "timestamp", "value"]
+        cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in self.package.contract.schema().fields]
+        return batch.select(*cols, F.lit(BATCH_FAILED).alias(self.column("reason")))
 
     def no_predictions(self, batch: DataFrame) -> DataFrame:
         """An empty predictions table for ``batch`` (passthrough columns, contract, prediction, label)."""
         schema = self.package.contract.schema()
-        cols = [q(c) for c in self.passthrough]
+        cols = [q(c).alias(self.column(c)) for c in self.passthrough]
         cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         cols += [F.lit(None).cast("double").alias("prediction"), q("timestamp"), F.lit(None).cast("string").alias("prediction_label")]
         return batch.select(*cols).limit(0)
@@ -95,27 +91,27 @@ class ScoringRouter:
         self.predictions(self.no_predictions(batch), batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        cached: list[DataFrame] = [batch]
+        cached: list[DataFrame] = []
         try:
             try:
                 routed = route_for_scoring(batch, self.package, self.passthrough).persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(routed)
-                predictions, rejects = split_scored(routed, self.package, self.passthrough, self.on_unmapped, self.rule)
-                predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
-                rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
-                cached += [predictions, rejects]
-                predictions.count()
-                reject_count = rejects.count()
-                routed.unpersist()  # both results are cached now; free the decoded batch early
+                labeled = label_routed(routed, self.package, self.passthrough, self.on_unmapped, self.rule)
+                labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(labeled)
+                labeled.count()
+                predictions, rejects = split_labeled(routed, labeled, self.package, self.passthrough)
+                has_rejects = not rejects.isEmpty()
             except Exception as err:
                 if not self.quarantine:
                     raise
                 log.warning("batch %s failed while scoring (%s); quarantining it whole", batch_id, type(err).__name__)
                 self.quarantine_batch(batch, batch_id)
                 return
-            if reject_count:
+            if has_rejects:
                 self.rejects(rejects, batch_id)
+            elif hasattr(self.rejects, "clear"):
+                self.rejects.clear(rejects, batch_id)
             try:
                 self.predictions(predictions, batch_id)
             except Exception as err:

@@ -32,7 +32,15 @@ class BatchFolderSink:
         out = df if self.columns is None else df.select(*[q(c) for c in self.columns])
         out.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={int(batch_id)}")
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+    def clear(self, empty: DataFrame, batch_id: int) -> None:
+        """Replace what an earlier attempt at this batch wrote, if anything, by the ``empty`` table."""
+        try:
+            empty.sparkSession.read.format(self.fmt).load(f"{self.path}/batch_id={int(batch_id)}")
+        except AnalysisException:
+            return
+        self(empty, batch_id)
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """Everything the sink holds, with ``batch_id`` (bigint); empty with ``schema`` if nothing was written."""
         try:
             df = spark.read.format(self.fmt).load(self.path)
@@ -112,3 +120,8 @@ class FanOutSink:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         for sink in self.sinks:
             sink(df, batch_id)
+
+    def clear(self, empty: DataFrame, batch_id: int) -> None:
+        for sink in self.sinks:
+            if hasattr(sink, "clear"):
+                sink.clear(empty, batch_id)

@@ -47,10 +47,10 @@ def _frame(spark, as_binary=True):
     return df.withColumn("timestamp", F.lit("2026-03-07 14:22:05").cast("timestamp"))
 
 
-def physical_plan(df) -> str:
+def physical_plan(df, mode: str = "simple") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        df.explain(mode=mode)
     return buf.getvalue()
 
 

@@ -252,7 +252,7 @@ def test_logistic_package_is_accurate_and_loads_back(spark, data_root):
 
 
 def test_service_publishes_one_record_per_prediction(spark, sf001):
-    run = service.ServiceRun(spark, sf001, "reviews").run_stream()
+    run = service.ServiceRun(spark, sf001, "reviews").run()
     predictions = run.prediction_rows().collect()
     records = run.published_records().collect()
     assert len(records) == len(predictions) and all(r["key"] is None for r in records)
@@ -290,3 +290,16 @@ def test_evaluation_counts_and_ratios_are_consistent(spark, sf001):
             assert math.isclose(r["recall"], r["correct"] / r["support"])
         if r["precision"] and r["recall"]:
             assert math.isclose(r["f1"], 2 * r["precision"] * r["recall"] / (r["precision"] + r["recall"]))
+
+
+def test_resuming_shuffles_no_payloads(spark, sf001):
+    from tests.test_decode import physical_plan
+
+    plan = physical_plan(commits.stream_resume_from_commits(spark, sf001, start="earliest"), "formatted")
+    shuffled = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+    assert shuffled and not any("value#" in rows for rows in shuffled)
+
+
+def test_a_topic_without_messages_has_empty_outputs(spark, sf001):
+    run = service.ServiceRun(spark, sf001, "reviews")
+    assert run.error_rows().isEmpty() and run.prediction_rows().isEmpty() and run.published_records().isEmpty()

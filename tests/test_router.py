@@ -231,3 +231,67 @@ def test_spread_rows_only_shuffles_narrow_inputs(spark):
     assert spread_rows(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread_rows(narrow).rdd.getNumPartitions() == cores
+
+
+def test_replay_without_rejects_clears_those_of_the_first_attempt(spark):
+    out = run_dir(spark, "cleared-test")
+    predictions, rejects = BatchFolderSink(f"{out}/p"), BatchFolderSink(f"{out}/r")
+    router = ScoringRouter(_package(spark), predictions, rejects, passthrough=["n"])
+    batch = _batch(spark, PAYLOADS[:2])
+    router.quarantine_batch(batch, 0)
+    assert rejects.read(spark).count() == 2
+    router(batch, 0)
+    assert (predictions.read(spark).count(), rejects.read(spark).count()) == (2, 0)
+
+
+def test_features_keep_their_values_beside_message_columns_of_the_same_name(spark):
+    contract = Contract.from_pairs([("reason", "INTEGER"), ("topic", "INTEGER"), ("offset", "INTEGER")])
+    model = bucket_rule_model(spark, "reason + topic + offset", [50, 120], "id int, reason int, topic int, offset int")
+    spec = PackageSpec("sums", None, 1, contract, DictionaryLabels.from_table({"0": "small", "1": "medium"}), "", ())
+    # Payloads made up for the test.
+    rows = [("t", 5, b'{"id":1,"reason":20,"topic":30,"offset":40}', TS), ("t", 6, b"{oops", TS)]
+    batch = spark.createDataFrame(rows, "topic string, offset bigint, value binary, timestamp timestamp")
+    predictions, rejects = score_messages(batch, Package(spec, model), passthrough=["topic", "offset"])
+    row = predictions.first()
+    assert (row.message_topic, row.message_offset, row.reason, row.topic, row.offset, row.prediction_label) == ("t", 5, 20, 30, 40, "medium")
+    row = rejects.first()
+    assert (row.message_topic, row.message_offset, row.reason, row.message_reason) == ("t", 6, None, "corrupt_record")
+    out = run_dir(spark, "names-test")
+    sinks = BatchFolderSink(f"{out}/p"), BatchFolderSink(f"{out}/r")
+    ScoringRouter(Package(spec, model), *sinks, passthrough=["topic", "offset"]).quarantine_batch(batch, 0)
+    assert [row.message_reason for row in sinks[1].read(spark).collect()] == ["batch_failed"] * 2
+
+
+def test_model_runs_once_per_row(spark):
+    from tests.test_decode import physical_plan
+
+    predictions, _ = score_messages(_batch(spark, PAYLOADS), _package(spark, strict_vector=True), passthrough=["n"])
+    plan = physical_plan(predictions)
+    # The vector, the tree's raw prediction and its class; no filter repeats them.
+    assert plan.count("UDF(") == 3 and not any("UDF(" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_a_failing_row_costs_only_its_own_slice(spark):
+    from scorewire.sources.envelopes import KAFKA_ENVELOPE, sliced_stream
+    from scorewire.streaming.router import run_available_now
+
+    # Payloads made up for the test; the model refuses NaN.
+    amounts = {n: '"NaN"' if n == 7 else "3" for n in range(25)}
+    rows = [(None, f'{{"id":{n},"amount":{amount},"k":1}}'.encode(), "t", 0, n, TS, 0) for n, amount in amounts.items()]
+    out = run_dir(spark, "slices-test")
+    predictions, rejects = BatchFolderSink(f"{out}/p"), BatchFolderSink(f"{out}/r")
+    router = ScoringRouter(_package(spark, strict_vector=True), predictions, rejects, passthrough=["offset"])
+    stream = sliced_stream(spark.createDataFrame(rows, KAFKA_ENVELOPE), f"{out}/intake", offsets=5)
+    run_available_now(stream, router, f"{out}/checkpoint")
+    assert sorted(row.offset for row in rejects.read(spark).collect()) == [5, 6, 7, 8, 9]
+    assert predictions.read(spark).where("id is not null").count() == 20
+
+
+def test_kafka_options_cap_the_intake():
+    from scorewire.sources.envelopes import kafka_options
+
+    assert kafka_options("broker:9092", "reviews") == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "reviews", "startingOffsets": "latest",
+        "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000",
+    }
+    assert "maxOffsetsPerTrigger" not in kafka_options("broker:9092", "reviews", max_offsets_per_trigger=None)
