@@ -31,7 +31,7 @@ from scorewire.sources.envelopes import DEFAULT_MAX_OFFSETS_PER_TRIGGER, archive
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
 from scorewire.streaming.dedupe import drop_redelivered
-from scorewire.streaming.windows import hourly_label_counts
+from scorewire.streaming.windows import hourly_label_counts, rows_behind_watermark
 from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
 POSITION_COLS = ["topic", "partition", "offset"]
@@ -231,6 +231,19 @@ def stream_reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumn("reject_share", F.col("rejects") / F.col("messages"))
 
 
+def watermark_dropped_rows(spark: SparkSession, folder: str, delay_s: int = 7200, offsets: int = 250) -> DataFrame:
+    """Scored reviews that an hourly streaming count with a watermark would leave out, with that watermark.
+
+    Each micro-batch takes the next ``offsets`` offsets of every partition.
+    """
+    reviews = read_table(spark, folder, "messages").where(F.col("topic") == "reviews")
+    first = reviews.groupBy("partition").agg(F.min("offset").alias("first_offset"))
+    batch = F.floor((F.col("offset") - F.col("first_offset")) / offsets).alias("batch")
+    scored = mood.score_reviews_mood(spark, folder).select("partition", "offset", "id", "timestamp", "prediction_label")
+    taken = scored.join(first, "partition").select(*scored.columns, batch)
+    return rows_behind_watermark(taken, delay_s).select(*scored.columns, "batch", "watermark")
+
+
 # ---------------------------------------------------------------- keyed table upkeep
 
 

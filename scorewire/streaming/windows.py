@@ -2,15 +2,18 @@
 
 Without a watermark every row counts however late it is, and the state keeps every window.  With a
 watermark the state stays bounded, but rows whose window has already closed when they arrive are
-dropped.  :func:`watermark_loss` compares the two so the cost of a watermark can be seen per window.
+dropped.  :func:`rows_behind_watermark` finds these rows, so the cost of a watermark can be seen beforehand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewire.functions.columns import utc_hour_start
+from scorewire.functions.columns import HOUR_MICROS, utc_hour_start
+
+# Micro-batches whose running latest time one task works out.
+BATCHES_PER_GROUP = 10_000
 
 
 def hourly_label_counts(scored: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -31,19 +34,30 @@ def hourly_label_counts(scored: DataFrame, watermark: str | None = None) -> Data
     return counts.select(F.col("window.start").alias("window_start"), "prediction_label", "messages")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The final count per window from an update-mode sink holding one folder per batch (``batch_id``)."""
-    newest = F.max_by(F.col("messages"), F.col("batch_id"))
-    return updates.groupBy("window_start", "prediction_label").agg(newest.alias("messages"))
+def _latest_before(order: str, *partition: str) -> Column:
+    """The greatest ``latest`` of all rows before each row."""
+    before = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("latest").over(before)
 
 
-def watermark_loss(exact: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Per window and label: all rows, rows the watermarked stream counted, and rows it dropped."""
-    joined = exact.join(
-        streamed.withColumnRenamed("messages", "counted"), ["window_start", "prediction_label"], "left"
-    )
-    return joined.select(
-        "window_start", "prediction_label", "messages",
-        F.coalesce("counted", F.lit(0)).alias("counted"),
-        (F.col("messages") - F.coalesce("counted", F.lit(0))).alias("dropped"),
-    )
+def rows_behind_watermark(rows: DataFrame, delay_s: int) -> DataFrame:
+    """The rows that an hourly streaming count with a watermark of ``delay_s`` seconds drops.
+
+    ``rows`` has ``timestamp`` and ``batch``, the number of the micro-batch that brings the row; a batch
+    may have no rows here.  Spark drops a row if its hour has ended by the watermark of the batch before,
+    which is the latest time of the batches before that one less the delay.  Adds that ``watermark``.
+    Rows without a timestamp are not reported.
+    """
+    batches = rows.groupBy("batch").agg(F.max("timestamp").alias("latest"))
+    # The watermark of a batch also filters the next one, so a batch's latest time counts one batch later.
+    later = batches.select((F.col("batch") + 1).alias("batch"), "latest")
+    batches = batches.select("batch").join(later, "batch", "full")
+    batches = batches.withColumn("group", F.floor(F.col("batch") / BATCHES_PER_GROUP))
+    groups = batches.groupBy("group").agg(F.max("latest").alias("latest"))
+    groups = groups.select("group", _latest_before("group").alias("earlier"))
+    latest = F.greatest(_latest_before("batch", "group"), "earlier")
+    marks = batches.join(groups, "group").select("batch", latest.alias("latest")).where("latest is not null")
+    millis = F.unix_millis("latest") - 1000 * delay_s
+    marks = marks.select("batch", F.timestamp_millis(millis).alias("watermark"))
+    hour_end = F.timestamp_micros(F.unix_micros(utc_hour_start(F.col("timestamp"))) + HOUR_MICROS)
+    return rows.join(marks, "batch").where(hour_end <= F.col("watermark"))
