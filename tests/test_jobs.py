@@ -303,3 +303,23 @@ def test_resuming_shuffles_no_payloads(spark, sf001):
 def test_a_topic_without_messages_has_empty_outputs(spark, sf001):
     run = service.ServiceRun(spark, sf001, "reviews")
     assert run.error_rows().isEmpty() and run.prediction_rows().isEmpty() and run.published_records().isEmpty()
+
+
+def test_package_comparison_keeps_exactly_the_disagreements(spark, sf001, mood_scores):
+    from scorewire.operators.scoring import score_valid_rows
+
+    package = service.resolve_package(spark, sf001, mood.LOGISTIC_PACKAGE)
+    current = score_valid_rows(mood.valid_reviews(spark, sf001, package), package, passthrough=["partition", "offset"])
+    before = {(r.partition, r.offset): r.prediction for r in current.collect()}
+    both = [(r.partition, r.offset, before[r.partition, r.offset], r.prediction) for r in mood_scores]
+    got = service.compare_package_versions(spark, sf001).collect()
+    found = Counter((r.partition, r.offset, r.current_prediction, r.candidate_prediction) for r in got)
+    assert found and found == Counter(row for row in both if row[2] != row[3])
+
+
+def test_folder_sink_holds_each_prediction_in_one_bounded_batch(spark, sf001):
+    package = service.resolve_package(spark, sf001, mood.LOGISTIC_PACKAGE)
+    valid = Counter(r.id for r in mood.valid_reviews(spark, sf001, package).select("id").collect())
+    rows = service.file_sink_predictions(spark, sf001).select("id", "batch_id").collect()
+    assert Counter(r.id for r in rows) == valid
+    assert len({r.batch_id for r in rows}) >= len(rows) / 1000
