@@ -7,8 +7,10 @@ the phrases, so the language that needs the fewest phrases, normalised by its ma
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,6 @@ from scorewire.llm.sampling import labelled_texts
 
 #: Labelled texts per language, and characters of them that an automaton is built from.
 TEXTS_PER_LANGUAGE, CHARACTERS = 200, 16_000
-#: Different letters that are told apart; all rarer ones count as one.
-LETTERS = 60
 #: Texts are parsed in blocks of this many characters, all blocks side by side.
 BLOCK = 256
 UNDETERMINED = "und"
@@ -28,14 +28,17 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Automata of all languages in one table.
+    """Automata of all languages in one table; ``letters`` are all letters of their material.
 
-    ``table[state + letter]`` is twice the next state, plus one if a new phrase begins there.
+    A state is a place in the table.  If ``owners[state + letter]`` is the state, the phrase goes on to
+    ``targets[state + letter]``; if not, a new one begins at ``starts[language, letter]``.
     """
 
     languages: list[str]
     letters: str
-    table: np.ndarray
+    owners: np.ndarray
+    targets: np.ndarray
+    starts: np.ndarray
     roots: np.ndarray
     weights: np.ndarray
 
@@ -69,17 +72,37 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def place_states(moves: list[dict[int, int]]) -> list[int]:
+    """A different place for every state, so that no two transitions have the same place plus letter.
+
+    States with many transitions come first, and the others fill the gaps.  So the table grows with the
+    number of transitions, not with that of letters.
+    """
+    places, taken, cells, low, size = [0] * len(moves), set(), set(), 0, 0
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        if len(moves[state]) < 2 <= size:
+            low = 0
+        size, place = len(moves[state]), low
+        while place in taken or not cells.isdisjoint([place + code for code in moves[state]]):
+            place += 1
+        places[state] = place
+        taken.add(place)
+        cells.update([place + code for code in moves[state]])
+        low += (place - low) // 4  # where hardly anything fits, the search begins later
+    return places
+
+
 def _codes(text: str, of_letter: np.ndarray) -> np.ndarray:
     """0 for anything but letters (once per gap it is enough), else the letter's number."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    return of_letter[np.minimum(points, len(of_letter) - 1)]
+    return of_letter[points]
 
 
+@lru_cache(maxsize=1)
 def _numbers(letters: str) -> np.ndarray:
     """Letter numbers by code point: 1 and up for known letters, the last number for any other letter."""
-    table = np.array([(len(letters) + 1) * chr(point).isalpha() for point in range(0x3000)] + [len(letters) + 1], np.int32)
-    for number, letter in enumerate(letters, 1):
-        table[min(ord(letter), len(table) - 1)] = number
+    table = np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), np.int32) * (len(letters) + 1)
+    table[[ord(letter) for letter in letters]] = range(1, len(letters) + 1)
     return table
 
 
@@ -93,24 +116,25 @@ def fit_languages(texts: list[tuple[str, str]], characters: int = CHARACTERS) ->
         language: "\n".join(text[: 1 + characters // len(own)] for text in own)[:characters].lower()
         for language, own in sorted(material.items())
     }
-    everything = "".join(joined.values())
-    counts = {letter: everything.count(letter) for letter in set(everything) if letter.isalpha() and ord(letter) < 0x3000}
-    letters = "".join(sorted(sorted(counts), key=counts.get, reverse=True)[:LETTERS])
+    letters = "".join(sorted(letter for letter in set().union(*joined.values()) if letter.isalpha()))
     of_letter, size = _numbers(letters), len(letters) + 2
-    tables, roots, weights, first = [], [], [], 0
-    for text in joined.values():
+    owners, targets, roots, first = [], [], [], 0
+    starts = np.zeros((len(joined), size), np.int64)
+    for text, start in zip(joined.values(), starts):
         moves = suffix_automaton(_codes(text, of_letter).tolist())
-        table = np.full((len(moves), size), -1, np.int64)
-        for state, own in enumerate(moves):
-            table[state, list(own)] = list(own.values())
-        start = np.where(table[0] >= 0, table[0], 0)
-        table = np.where(table >= 0, 2 * (table * size + first), 2 * (start * size + first) + 1)
-        tables.append(table.ravel())
-        roots.append(first)
-        weights.append(np.log2(2 + len(text)))
-        first += table.size
-    table = np.concatenate(tables).astype(np.int32) if tables else np.empty(0, np.int32)
-    return LanguageModel(list(joined), letters, table, np.array(roots, np.int32), np.array(weights))
+        places = np.array(place_states(moves))
+        own, codes, following = np.array([(state, code, to) for state, row in enumerate(moves) for code, to in row.items()], np.int64).reshape(-1, 3).T
+        owner, target = np.full((2, int(places.max()) + size), -1)
+        owner[places[own] + codes], target[places[own] + codes] = first + places[own], first + places[following]
+        start[:] = first + places[0]
+        start[list(moves[0])] = first + places[list(moves[0].values())]
+        owners.append(owner)
+        targets.append(target)
+        roots.append(first + places[0])
+        first += len(owner)
+    owners, targets = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (owners, targets))
+    weights = np.array([np.log2(2 + len(text)) for text in joined.values()])
+    return LanguageModel(list(joined), letters, owners, targets, starts, np.array(roots, np.int64), weights)
 
 
 def count_phrases(codes: np.ndarray, model: LanguageModel) -> np.ndarray:
@@ -121,9 +145,10 @@ def count_phrases(codes: np.ndarray, model: LanguageModel) -> np.ndarray:
         live = int(np.searchsorted(-column, 1))  # blocks are ordered, the longest first
         if not live:
             break
-        moved = model.table.take(states[:, :live] + column[:live])
-        phrases[:, :live] += moved & 1
-        states[:, :live] = moved >> 1
+        at, now = states[:, :live] + column[:live], states[:, :live]
+        new = model.owners.take(at) != now
+        phrases[:, :live] += new
+        states[:, :live] = np.where(new, model.starts.take(column[:live], axis=1), model.targets.take(at))
     return phrases + 1
 
 
