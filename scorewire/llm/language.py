@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ from scorewire.llm.sampling import labelled_texts
 
 #: Labelled texts per language, and characters of them that an automaton is built from.
 TEXTS_PER_LANGUAGE, CHARACTERS = 200, 16_000
+#: Characters that are taken from one place of a longer text, at least.
+PIECE = 80
+#: Multiples of the golden ratio, without their whole part, are spread evenly from 0 to 1.
+GOLDEN = 0.6180339887498949
 #: Texts are parsed in blocks of this many characters, all blocks side by side.
 BLOCK = 256
 UNDETERMINED = "und"
@@ -106,16 +111,34 @@ def _numbers(letters: str) -> np.ndarray:
     return table
 
 
+def spread_pieces(texts: list[str], characters: int) -> str:
+    """About ``characters`` characters from all parts of all texts, or the whole texts if they have no more.
+
+    An opening that a text shares with another one counts once.  Every text gives an equal share, so that
+    one long text doesn't fill the material; what short texts leave goes to the longer ones.
+    """
+    ordered = sorted(set(texts))
+    rest = [text[len(commonprefix([before, text])) :] for before, text in zip(["", *ordered], ordered)]
+    pieces, room = [], characters
+    for number, text in enumerate(sorted(rest, key=len)):
+        share = room // (len(rest) - number)
+        if len(text) > share:
+            # The places move on from text to text, so that together they cover beginnings, middles and ends.
+            count = max(1, share // PIECE)
+            size, section = share // count, len(text) / count
+            begins = [int((at + number * GOLDEN % 1) * section) for at in range(count)]
+            text = "\n".join(text[min(begin, len(text) - size) :][:size] for begin in begins)
+        pieces.append(text)
+        room -= len(text)
+    return "\n".join(pieces)
+
+
 def fit_languages(texts: list[tuple[str, str]], characters: int = CHARACTERS) -> LanguageModel:
     """Build one automaton per language from (text, language) pairs."""
     material: dict[str, list[str]] = {}
     for text, language in texts:
         material.setdefault(language, []).append(text)
-    # Every text gives an equal share, so that one long text doesn't fill the material.
-    joined = {
-        language: "\n".join(text[: 1 + characters // len(own)] for text in own)[:characters].lower()
-        for language, own in sorted(material.items())
-    }
+    joined = {language: spread_pieces(own, characters).lower() for language, own in sorted(material.items())}
     letters = "".join(sorted(letter for letter in set().union(*joined.values()) if letter.isalpha()))
     of_letter, size = _numbers(letters), len(letters) + 2
     owners, targets, roots, first = [], [], [], 0
