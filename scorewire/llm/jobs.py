@@ -25,10 +25,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token files and list where each one lies, with a checksum of its ids."""
+    """Write all documents as token files with an index beside them, and read each one through the index.
+
+    Lists where each document lies, with a checksum of its ids.
+    """
     path = run_dir(spark, "token-files")
-    records.write_records(read_table(spark, folder, "documents"), shared_tokenizer(spark), 0, path)
-    index = records.with_starts(records.index_records(spark, path))
+    files, index_path = f"{path}/records", f"{path}/index"
+    records.write_records(read_table(spark, folder, "documents"), shared_tokenizer(spark), 0, files)
+    records.save_index(spark, files, index_path)
+    index = records.read_through_index(spark, files, spark.read.parquet(index_path))
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "size")
 
 

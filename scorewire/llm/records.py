@@ -92,11 +92,16 @@ def write_records(docs: DataFrame, tokenizer: Broadcast[str], end_id: int, path:
     records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "none").text(path)
 
 
+def _contents(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+
+
 def index_records(spark: SparkSession, path: str) -> DataFrame:
     """Read all files in ``path``, check every record and say where each document lies.
 
     ``before`` is the number of ids before the record in its file; ``with_starts`` adds those of the
-    files before it.  Save the result beside the files to read documents in any order.
+    files before it.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +118,7 @@ def index_records(spark: SparkSession, path: str) -> DataFrame:
 
     names = [column.split()[0] for column in INDEX.split(", ")]
     kinds = [pa.string(), *[pa.int64()] * 6]
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    name = F.element_at(F.split("path", "/"), -1)
-    return files.select(name.alias("file"), "content").mapInArrow(scan, INDEX)
+    return _contents(spark, path).mapInArrow(scan, INDEX)
 
 
 def with_starts(index: DataFrame) -> DataFrame:
@@ -128,3 +131,33 @@ def with_starts(index: DataFrame) -> DataFrame:
     before = F.sum("total").over(Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("files_before"))
     return index.join(files, "file").withColumn("start", F.col("files_before") + F.col("before")).drop("files_before", "before")
+
+
+def save_index(spark: SparkSession, path: str, index_path: str) -> None:
+    """Write the offset index of all files in ``path`` as Parquet, for loaders that read documents in any order."""
+    with_starts(index_records(spark, path)).write.parquet(index_path)
+
+
+def read_through_index(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+    """Read every record where ``index`` says it lies, and return the index.
+
+    ValueError if a record is damaged or isn't the one that the index names, or if its file is missing.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content, own in zip(batch.column(0), batch.column(1), batch.column(2)):
+                if not content.is_valid:
+                    raise ValueError(f"{name} is in the index, but there is no such file")
+                data, entries = memoryview(content.as_buffer()), pa.RecordBatch.from_struct_array(own.values)
+                wanted = (entries.column(key).to_pylist() for key in ("offset", "size", "doc_id", "ids_crc32"))
+                for offset, size, doc_id, check in zip(*wanted):
+                    found, ids, _ = unframe(data[offset : offset + size], 0)
+                    if found != doc_id or crc32(ids.astype("<u4").tobytes()) != check:
+                        raise ValueError(f"the record at byte {offset} of {name} isn't that of the index")
+                yield entries
+
+    entries = index.groupBy("file").agg(F.collect_list(F.struct(*index.columns)).alias("entries"))
+    # The side of the index is the smaller one; the files' contents needn't be sorted.
+    both = _contents(spark, path).join(entries.hint("shuffle_hash"), "file", "right").select("file", "content", "entries")
+    return both.mapInArrow(read, index.schema)
