@@ -31,7 +31,8 @@ class TextEncoder:
     """Encodes texts word by word and remembers the ids of words, as most words of a corpus repeat.
 
     A text may be cut before any single blank or line feed between other characters without changing
-    its ids, since the tokenizer splits it there too.
+    its ids, since the tokenizer splits it there too.  Texts that contain an added token, such as
+    ``<|endoftext|>``, are encoded whole, as the tokenizer looks for these before it splits.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -39,7 +40,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -59,7 +60,8 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null counts as an empty text."""
-        split = [text.replace("\n", " \n").split(" ") if text else [""] for text in texts]
+        whole = [not text or any(token in text for token in self._added) for text in texts]
+        split = [[text or ""] if alone else text.replace("\n", " \n").split(" ") for text, alone in zip(texts, whole)]
         rest = [words[1:] for words in split]
         new = set(chain.from_iterable(rest)).difference(self._words)
         if spaced := set(filter(_spaced, new)):
