@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorewire.llm import mixing, packing, secrets, similarity, toxicity
 from scorewire.llm.encoding import shared_tokenizer
 from scorewire.llm.jobs import WORD, source_weights
-from scorewire.session import read_table, run_dir
+from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -23,19 +23,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select(COLUMNS)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``, an id of each different row: ``doc_id`` itself, unless ids repeat.
+
+    If they do, rows are numbered by ``doc_id`` and text, so different texts of one id have different keys.
+    Of rows with the same id and text one stays.  Rows without an id all stay and have no key.
+    """
+    known = docs.select(COLUMNS).dropna(subset="doc_id")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.select(*COLUMNS, F.col("doc_id").alias("key"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    once = known.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "digest"])
+    # Saved, as another run of the sort may number the rows differently.
+    numbered = once.orderBy("doc_id", "digest").select(*COLUMNS, F.monotonically_increasing_id().alias("key")).checkpoint()
+    return numbered.unionByName(docs.where("doc_id is null").select(*COLUMNS, F.lit(None).cast("long").alias("key")))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of copies and near copies.
 
-    Documents without an id or without words are copies of nothing and stay.  Of rows with the same id one stays.
+    Documents without an id or without words are copies of nothing and stay.  Different texts with the same
+    id are different documents; of rows with the same id and text one stays.
     """
-    groups = similarity.similar_documents(docs)
-    copies = groups.where("n_shingles > 0 and component_id <> doc_id").select("doc_id").distinct()
-    repeated = docs.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.select(COLUMNS).join(copies, "doc_id", "left_anti").select(COLUMNS)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(COLUMNS)
+    keyed = with_row_keys(docs)
+    groups = similarity.similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
+    copies = groups.where("n_shingles > 0 and component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").select(COLUMNS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
