@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewire.llm import language, mixing, neighbours, packing, quality, records, secrets, similarity, toxicity
+from scorewire.llm import grouped_packing, language, mixing, neighbours, packing, quality, records, secrets, similarity, toxicity
 from scorewire.llm.encoding import shared_tokenizer
 from scorewire.llm.sampling import fold
 from scorewire.session import read_table, run_dir
@@ -25,16 +25,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token files with an index beside them, and read each one through the index.
+    """Write all documents as token files, and read every record back to write an index beside them.
 
-    Lists where each document lies, with a checksum of its ids.
+    The index lists where each document lies, with a checksum of the ids that were read.
     """
     path = run_dir(spark, "token-files")
     files, index_path = f"{path}/records", f"{path}/index"
     records.write_records(read_table(spark, folder, "documents"), shared_tokenizer(spark), 0, files)
     records.save_index(spark, files, index_path)
-    index = records.read_through_index(spark, files, spark.read.parquet(index_path))
-    return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "size")
+    return spark.read.parquet(index_path).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "size")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +64,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place documents uncut in as few sequences as possible; one row for each piece, with a checksum of its ids."""
+    docs, tokenizer = read_table(spark, folder, "documents"), shared_tokenizer(spark, name="word_bpe_49k.json")
+    pieces = grouped_packing.pack_whole_documents(docs, tokenizer, 1, run_dir(spark, "whole-documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def source_weights() -> Column:
     """Weights 3, 1, 2 and again, by the order of the sources' names, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1

@@ -138,13 +138,11 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast[str], end_id: int, wind
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _ARROW.types)], schema=_ARROW)
 
         for incoming in batches:
-            for at in range(0, incoming.num_rows, 256):
-                part = incoming.slice(at, 256)
-                encoded = encode_texts(tokenizer, part.column(1).to_pylist(), end_id)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
-                    for row in filler.add(doc_id, ids):
-                        rows.append(row)
-                        held += len(row[3])
+            encoded = encode_texts(tokenizer, incoming.column(1), end_id)
+            for doc_id, ids in zip(incoming.column(0).to_pylist(), encoded):
+                for row in filler.add(doc_id, ids):
+                    rows.append(row)
+                    held += len(row[3])
                 if held > 1 << 23:
                     yield batch()
                     rows.clear()

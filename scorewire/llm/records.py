@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from scorewire.llm.encoding import encode_texts
 
-#: Documents in one file at most; a file is read by one task.
-RECORDS_PER_FILE = 20_000
+#: A file holds so many blocks of records at most, and a block so many bytes or one longer record.  Each file
+#: is read as a whole by one task.
+BLOCKS_PER_FILE, BLOCK = 4, 4 << 20
 
 _HAS_ID, _WIDE = 1, 2
 _HEAD = struct.Struct("<QI")
@@ -80,16 +81,21 @@ def write_records(docs: DataFrame, tokenizer: Broadcast[str], end_id: int, path:
     """
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                encoded = encode_texts(tokenizer, part.column(1).to_pylist(), end_id)
-                records = [frame(doc_id, ids) for doc_id, ids in zip(part.column(0).to_pylist(), encoded)]
-                yield pa.record_batch([pa.array(records, pa.binary())], names=["record"])
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(tokenizer, batch.column(1), end_id)):
+                record = frame(doc_id, ids)
+                if block and held + len(record) > BLOCK:
+                    yield pa.record_batch([pa.array([b"\n".join(block)], pa.binary())], names=["block"])
+                    block, held = [], 0
+                block.append(record)
+                held += len(record) + 1
+        if block:
+            yield pa.record_batch([pa.array([b"\n".join(block)], pa.binary())], names=["block"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    records = ordered.mapInArrow(framed, "record binary").select(F.col("record").cast("string"))
-    records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "none").text(path)
+    blocks = ordered.mapInArrow(framed, "block binary").select(F.col("block").cast("string"))
+    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).option("compression", "none").text(path)
 
 
 def _contents(spark: SparkSession, path: str) -> DataFrame:
@@ -134,13 +140,17 @@ def with_starts(index: DataFrame) -> DataFrame:
 
 
 def save_index(spark: SparkSession, path: str, index_path: str) -> None:
-    """Write the offset index of all files in ``path`` as Parquet, for loaders that read documents in any order."""
+    """Write the offset index of all files in ``path`` as Parquet, for loaders that read documents in any order.
+
+    Every record is read and checked for it.
+    """
     with_starts(index_records(spark, path)).write.parquet(index_path)
 
 
 def read_through_index(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
-    """Read every record where ``index`` says it lies, and return the index.
+    """Read the records of ``index`` where it says that they lie, and return the index.
 
+    It may hold a part of all records, such as a shuffled batch.  Only files that it names are moved.
     ValueError if a record is damaged or isn't the one that the index names, or if its file is missing.
     """
 
