@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewire.llm import grouped_packing, language, mixing, neighbours, packing, quality, records, secrets, similarity, toxicity
+from scorewire.llm import alignment, grouped_packing, language, mixing, neighbours, packing, quality, records, secrets, similarity, toxicity
 from scorewire.llm.encoding import shared_tokenizer
 from scorewire.llm.sampling import fold
 from scorewire.session import read_table, run_dir
@@ -71,6 +71,12 @@ def whole_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How do the tokens of two public tokenizers match in all documents?"""
+    docs = read_table(spark, folder, "documents")
+    return alignment.align_tokenizers(docs, shared_tokenizer(spark), alignment.shared_pieces(spark), run_dir(spark, "alignment"))
+
+
 def source_weights() -> Column:
     """Weights 3, 1, 2 and again, by the order of the sources' names, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
