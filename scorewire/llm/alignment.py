@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from scorewire.llm.encoding import TextEncoder, byte_set, cut_words, gather, slabs
 
-#: Documents in one block of a bitmap at most.
-BLOCK = 8192
+#: Documents in one block of a bitmap at most, and bytes of their texts, unless one is longer.
+BLOCK, BLOCK_TEXT = 8192, 4 << 20
 
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
 _DOCUMENT = pa.schema([("block", pa.int64()), ("doc", pa.int32()), ("doc_id", pa.int64()), *((name, pa.int64()) for name in _TOTALS), ("groups_sha256", pa.string())])
@@ -157,7 +157,7 @@ def align_texts(docs: DataFrame, tokenizer: Broadcast[str], pieces: Broadcast[by
         aligner, block = _aligner(tokenizer.value, pieces.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
-            for slab in slabs(batch.column(1)):
+            for slab in slabs(batch.column(1), BLOCK_TEXT):
                 for first in range(0, len(slab), BLOCK):
                     texts = slab.slice(first, BLOCK)
                     yield from _align_block(aligner, block, batch.column(0).slice(at, len(texts)), texts)
@@ -245,8 +245,9 @@ def align_tokenizers(docs: DataFrame, tokenizer: Broadcast[str], pieces: Broadca
     align_texts(docs, tokenizer, pieces).write.parquet(f"{path}/bitmaps")
     saved = spark.read.parquet(f"{path}/bitmaps")
     pair_counts(saved).write.parquet(f"{path}/pairs")
-    # Spark broadcasts the pairs only while their file is small.
-    scored = saved.where("pair is not null").join(spark.read.parquet(f"{path}/pairs").select("pair", "links", F.col("best").cast("long")), "pair")
+    pairs = spark.read.parquet(f"{path}/pairs").select("pair", "links", F.col("best").cast("long"))
+    # Pairs grow with the corpus, so they aren't broadcast; the hint spares a sort of the bitmaps.
+    scored = saved.where("pair is not null").join(pairs.hint("shuffle_hash"), "pair")
     rows = scored.unionByName(saved.where("doc is not null"), allowMissingColumns=True)
     columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     return rows.groupBy("block").applyInArrow(_return_scores, columns)
