@@ -21,6 +21,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SLAB = 8 << 20
 #: Words that go to the tokenizer as one text.
 JOINED = 64
+#: An encoder starts to remember words anew when it has so many; they take about 50 bytes each.
+MAX_WORDS = 1_000_000
 
 #: First bytes of white space outside ASCII.  Many other characters start with them too.
 _WIDE_SPACE = b"\xc2\xe1\xe2\xe3"
@@ -79,7 +81,7 @@ def gather(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[
 
 
 class TextEncoder:
-    """Encodes texts word by word, as most words of a corpus repeat; nothing is remembered between calls.
+    """Encodes texts word by word and remembers the ids of words, as most words of a corpus repeat.
 
     These tokenizers never merge across the last white space before a word, so texts may be cut there.
     They aren't cut before a character that may be white space outside ASCII or start an added token,
@@ -102,6 +104,10 @@ class TextEncoder:
         added = b"" if plain else bytes(t.content.encode()[0] for t in self._tokenizer.get_added_tokens_decoder().values())
         self._rules = ~byte_set(b""), byte_set(_SPACE), ~byte_set(_SPACE + _WIDE_SPACE + added)
         self._drops_space = not self._tokenizer.encode(" ", add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -110,7 +116,20 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words in a row, and where each word's ids start and end there.
+        """All ids of different words in a row, and where each word's ids start and end there."""
+        if len(self._known) > MAX_WORDS:
+            self._forget()
+        places = pc.index_in(words, value_set=self._known)
+        new = places.is_null().to_numpy(zero_copy_only=False)
+        numbers = np.where(new, len(self._known) + np.cumsum(new) - 1, places.fill_null(0).to_numpy())
+        fresh = words.filter(pa.array(new))
+        ids, bounds = self._encode_new(fresh)
+        self._known, self._ids = pa.concat_arrays([self._known, fresh]), np.concatenate((self._ids, ids))
+        self._bounds = np.concatenate((self._bounds, self._bounds[-1] + bounds[1:]))
+        return gather(self._ids, self._bounds, numbers)
+
+    def _encode_new(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, by the tokenizer.
 
         Words that start with one white space are joined to longer texts, which the tokenizer takes faster,
         and told apart by the bytes of their tokens.  A tokenizer that drops white space changes letters
