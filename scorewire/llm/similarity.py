@@ -29,7 +29,7 @@ FIRST_ORDERS, PREFIX_ORDERS = 6, 2
 #: Frequent shingles that go last.  Which ones are in the list changes the work, never the result.
 FREQUENT = 1 << 16
 #: Shingles that are counted together in a task, and prefix shingles that one group compares.
-COUNTED, COMPARED = 1 << 21, 1 << 21
+COUNTED, COMPARED = 1 << 21, 1 << 19
 #: Groups of prefix shingles even for small inputs, so that several tasks compare them.
 LEAST_GROUPS = 16
 #: Ids that are broadcast at most; beyond that Spark joins by a shuffle.
@@ -180,7 +180,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, frequent: np.ndarray, groups:
         totals = np.cumsum(others)
         codes, begin = [np.empty(0, np.int64)], 0
         while begin < len(others):
-            end = max(begin + 1, int(np.searchsorted(totals, (totals[begin - 1] if begin else 0) + (1 << 22), side="right")))
+            end = max(begin + 1, int(np.searchsorted(totals, (totals[begin - 1] if begin else 0) + (1 << 21), side="right")))
             own = others[begin:end]
             left = np.repeat(np.arange(begin, end), own)
             right = part_ends[left] + np.arange(len(left)) - np.repeat(np.cumsum(own) - own, own)

@@ -8,15 +8,17 @@ together, so a misspelling that was never seen still shares most vectors with th
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewire.llm.encoding import slabs
 from scorewire.llm.sampling import labelled_texts
 
 #: Labelled texts per class that a model is fitted on.
@@ -26,8 +28,6 @@ LENGTHS = (4, 5)
 #: Brings means over many n-grams into the range where training moves quickly.
 SCALE = 10
 _EDGES = string.punctuation + "“”‘’«»¡¿…–—"
-#: Words whose weight one Python worker remembers.
-MAX_WORDS = 600_000
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +71,12 @@ class ToxicityModel:
     weights: bytes
     bias: float
 
-    def word_weights(self, words: list[str]) -> Iterable[float]:
+    def word_weights(self, words: list[str]) -> np.ndarray:
+        if not words:
+            return np.zeros(0)
         buckets, starts = ngrams(words)
         sums = np.add.reduceat(np.frombuffer(self.weights, np.float32)[buckets].astype(float), starts)
-        return (sums / np.diff(np.append(starts, len(buckets)))).tolist()
+        return sums / np.diff(np.append(starts, len(buckets)))
 
 
 def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -137,11 +139,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PE
     return fit_toxicity(labelled_texts(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic", per_class))
 
 
-@lru_cache(maxsize=2)
-def _remembered(model: ToxicityModel) -> dict[str, float]:
-    return {}
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher: toxic is likelier) to every row, from all of its ``text``.
 
@@ -152,18 +149,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _remembered(shared.value)
         for texts in batches:
-            out = []
-            for at in range(0, len(texts), 256):
-                split = [text.split() if text else [] for text in texts.iloc[at : at + 256]]
-                new = list({word for words in split for word in words}.difference(known))
-                if len(known) + len(new) > MAX_WORDS:
-                    known.clear()
-                    new = list({word for words in split for word in words})
-                if new:
-                    known.update(zip(new, shared.value.word_weights(new)))
-                out += [sum(map(known.__getitem__, words)) / max(1, len(words)) for words in split]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(out, float) + shared.value.bias, -700, 700))))
+            found = [np.zeros(0)]
+            for slab in slabs(pa.array(texts, pa.string())):
+                split = pc.utf8_split_whitespace(slab)
+                words = split.flatten().dictionary_encode()
+                # Each different word is weighed once.  White space at the ends of a text leaves empty words.
+                weights = shared.value.word_weights(words.dictionary.to_pylist())
+                weights[pc.equal(words.dictionary, "").to_numpy(zero_copy_only=False)] = np.nan
+                every, bounds = weights[words.indices.to_numpy()], split.offsets.to_numpy() - split.offsets[0].as_py()
+                sums, counts = (np.concatenate(([0], np.cumsum(x)))[bounds] for x in (np.nan_to_num(every), ~np.isnan(every)))
+                means = np.diff(sums) / np.maximum(np.diff(counts), 1)
+                found.append(1 / (1 + np.exp(-np.clip(means + shared.value.bias, -700, 700))))
+            yield pd.Series(np.concatenate(found))
 
     return docs.withColumn("score", score(F.col("text")))
