@@ -7,27 +7,32 @@ from ``labeled_texts`` (see :mod:`scorewire.plans.mood`).
 Streaming jobs read the topic's Parquet archive as a file stream with the Kafka envelope schema, run
 until everything present is processed (``availableNow``), checkpoint progress under a fresh folder
 of the shared folder and return what their sinks hold.  The service takes at most 1,000 offsets per
-micro-batch, as :func:`scorewire.sources.envelopes.kafka_stream` does in production; backfills take more.
+micro-batch, as :func:`scorewire.sources.envelopes.kafka_stream` does in production.  Backfills score the
+archive as a table, in one job.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorewire.functions.columns import q, utc_hour_start
-from scorewire.functions.decode import envelope_column
+from scorewire.functions.decode import UNMAPPED_PREDICTION, envelope_column
 from scorewire.functions.encode import kafka_records
 from scorewire.models.catalog import PackageRefused, catalog_accepted_specs, catalog_active_spec, catalog_active_specs, catalog_spec
 from scorewire.models.package import Package, check_against_model, load_saved_package, package_path, stage_names
 from scorewire.operators.positions import distinct_positions
+from scorewire.operators.refusals import MODEL_REFUSED, score_around_refusals
 from scorewire.operators.retries import retry_flags
 from scorewire.operators.routing import with_reasons
 from scorewire.operators.scoring import route, route_for_scoring, score_valid_rows
 from scorewire.plans import mood
 from scorewire.sources.envelopes import DEFAULT_MAX_OFFSETS_PER_TRIGGER, archive_stream, sliced_stream
+from scorewire.streaming.progress import BatchProgress
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
 from scorewire.streaming.dedupe import drop_redelivered
@@ -37,9 +42,6 @@ from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 POSITION_COLS = ["topic", "partition", "offset"]
 
 
-# Offsets that a backfill scores at once.  A batch that fails while scoring is rejected whole, and no other.
-BACKFILL_OFFSETS = 10_000
-
 # Archive files one micro-batch may take, so a large archive is worked off in bounded steps.
 ARCHIVE_FILES_PER_TRIGGER = 64
 
@@ -83,10 +85,10 @@ class ServiceRun:
             self.package, FanOutSink(self.predictions, self.published), self.errors, passthrough=POSITION_COLS
         )
 
-    def run(self, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> ServiceRun:
+    def run(self, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER, query_name: str | None = None) -> ServiceRun:
         """Stream the topic's archive, at most ``offsets`` offsets per micro-batch."""
         archive = read_table(self.spark, self.folder, "messages").where(F.col("topic") == F.lit(self.topic))
-        run_available_now(sliced_stream(archive, f"{self.out}/intake", offsets), self.router, f"{self.out}/checkpoint")
+        run_available_now(sliced_stream(archive, f"{self.out}/intake", offsets), self.router, f"{self.out}/checkpoint", query_name)
         return self
 
     def prediction_rows(self) -> DataFrame:
@@ -120,11 +122,49 @@ def stream_error_topic(spark: SparkSession, folder: str, topic: str = "reviews",
     return ServiceRun(spark, folder, topic, model_root).run().error_rows()
 
 
-def backfill_score_archive(
-    spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None, offsets: int = BACKFILL_OFFSETS
+def score_archive(spark: SparkSession, folder: str, topic: str, package: Package, out: str) -> tuple[DataFrame, DataFrame]:
+    """Score a topic's archive as a table; returns what the predictions and the error table below ``out`` hold.
+
+    Both have the message's position and ``timestamp``.  Errors keep the original bytes with the first reason
+    that applies: those of validation, ``model_refused`` for a row on which the model fails even alone, or
+    ``unmapped_prediction``.  A refused row takes no other row with it.
+    """
+    contract = package.contract
+    positions = [envelope_column(name, contract) for name in POSITION_COLS]
+    reason = envelope_column("reason", contract)
+    messages = read_table(spark, folder, "messages", spread=True).where(F.col("topic") == F.lit(topic))
+    routed = route_for_scoring(messages, package, POSITION_COLS)
+    scored, refused = score_around_refusals(routed.where(q(reason).isNull()), package, f"{out}/backfill", positions)
+    columns = [*positions, "timestamp", "value", *contract.field_names]
+    errors = routed.where(q(reason).isNotNull()).select(*map(q, columns), q(reason))
+    for rows, why in ((refused, MODEL_REFUSED), (scored.where("prediction_label is null"), UNMAPPED_PREDICTION)):
+        errors = errors.unionByName(rows.select(*map(q, columns), F.lit(why).alias(reason)))
+    errors.write.parquet(f"{out}/errors")
+    return scored.where("prediction_label is not null").drop("value"), spark.read.parquet(f"{out}/errors")
+
+
+def backfill_score_archive(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:
+    """Score a topic's whole archive in one job; rejects go to an error table."""
+    package = topic_package(spark, folder, topic, model_root)
+    predictions, _ = score_archive(spark, folder, topic, package, run_dir(spark, f"backfill-{topic}"))
+    return predictions.select(*map(q, [*package.contract.field_names, "prediction", "timestamp", "prediction_label"]))
+
+
+def score_latency_by_batch(
+    spark: SparkSession, folder: str, topic: str = "reviews", cap: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER, model_root: str | None = None
 ) -> DataFrame:
-    """Score a topic's whole archive in slices of ``offsets`` offsets; rejects go to an error table."""
-    return ServiceRun(spark, folder, topic, model_root).run(offsets).prediction_rows()
+    """Rows taken in, scored and rejected, and wall time in ms, per micro-batch of the scoring service.
+
+    Intake and time come from the running stream's own progress, the others from what its sinks hold.
+    """
+    run = ServiceRun(spark, folder, topic, model_root)
+    with BatchProgress(spark, f"latency-{uuid4().hex}") as progress:
+        run.run(cap, progress.query_name)
+    written = run.prediction_table().select("batch_id", F.lit(1).alias("scored"), F.lit(0).alias("rejected")).unionByName(
+        run.errors.read(spark, "value binary").select("batch_id", F.lit(0).alias("scored"), F.lit(1).alias("rejected"))
+    )
+    totals = written.groupBy("batch_id").agg(F.sum("scored").alias("rows_scored"), F.sum("rejected").alias("rows_rejected"))
+    return progress.table().join(totals, "batch_id").select("batch_id", "rows_in", "rows_scored", "rows_rejected", "duration_ms")
 
 
 def file_sink_predictions(spark: SparkSession, folder: str, topic: str = "reviews", model_root: str | None = None) -> DataFrame:

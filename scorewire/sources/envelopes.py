@@ -56,15 +56,41 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **sett
     return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic, **settings)).load()
 
 
+def batch_numbers(archive: DataFrame, offsets: int) -> tuple[DataFrame, int]:
+    """How the offsets of every partition are dealt to batches, and how many batches there are.
+
+    The batch of an offset is ``before + (offset - first) * batches / length``, rounded down.  As in Kafka, each batch takes from every
+    partition in proportion to its length, and ``offsets`` at most in all.  With so many partitions that this
+    can't be, partitions take turns in groups.
+    """
+    ends = archive.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    # One row for each partition.
+    rows = sorted(ends.collect(), key=lambda row: (row["topic"], row["partition"]))
+    each, found, before = max(1, offsets // 2), [], 0
+    for at in range(0, len(rows), each):
+        group = rows[at : at + each]
+        lengths = [row["last"] - row["first"] + 1 for row in group]
+        # A partition gives up to one offset more than its exact share, so a few batches more may be needed.
+        batches = -(-sum(lengths) // offsets)
+        while sum(-(-length // batches) for length in lengths) > offsets:
+            batches += 1
+        found += [(row["topic"], row["partition"], row["first"], length, batches, before) for row, length in zip(group, lengths)]
+        before += batches
+    columns = "topic string, partition int, first bigint, length bigint, batches bigint, before bigint"
+    return archive.sparkSession.createDataFrame(found, columns), before
+
+
 def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
-    """Stream a bounded message table with at most ``offsets`` offsets of one partition per micro-batch.
+    """Stream a bounded message table with at most ``offsets`` positions per micro-batch, from all partitions.
 
-    One job lays the table out under ``path``, a new folder, with one file per slice.
+    One job lays the table out under ``path``, a new folder, with one file per batch.
     """
-    number = F.floor(F.col("offset") / offsets)
-    sliced = archive.select(*KAFKA_ENVELOPE.fieldNames(), F.concat_ws("-", "topic", "partition", number).alias("slice"))
-    sliced.repartition("slice").write.partitionBy("slice").parquet(path)
-    return archive_stream(archive.sparkSession, f"{path}/slice=*", max_files_per_trigger=1)
+    parts, batches = batch_numbers(archive, offsets)
+    columns = KAFKA_ENVELOPE.fieldNames()
+    number = F.col("before") + F.expr("(offset - first) * batches div length")
+    placed = archive.select(columns).join(F.broadcast(parts), ["topic", "partition"]).withColumn("batch", number.cast("int"))
+    placed.repartitionById(max(1, batches), "batch").select(columns).write.parquet(path)
+    return archive_stream(archive.sparkSession, path, max_files_per_trigger=1)
 
 
 def archive_stream(

@@ -3,8 +3,7 @@
 Per batch, in this order:
 
 1. decode and validate the batch once (cached), then score and label its valid rows once (cached);
-   counting the cached rows forces every model stage to run on every row, so a model failure
-   surfaces here, before any write;
+   counting the rejects fills both caches, so a model failure surfaces here, before any write;
 2. if scoring failed (for instance a NaN feature reaching a ``VectorAssembler``), send the whole raw
    batch once to the reject sink with reason ``batch_failed`` and return, so the stream goes on;
 3. otherwise write the rejects first, and only if there are any; if there are none, clear what an
@@ -99,9 +98,9 @@ class ScoringRouter:
                 labeled = label_routed(routed, self.package, self.passthrough, self.on_unmapped, self.rule)
                 labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(labeled)
-                labeled.count()
                 predictions, rejects = split_labeled(routed, labeled, self.package, self.passthrough)
-                has_rejects = not rejects.isEmpty()
+                # Counting reads every cached row, so the model runs on all of them before anything is written.
+                has_rejects = rejects.count() > 0
             except Exception as err:
                 if not self.quarantine:
                     raise
