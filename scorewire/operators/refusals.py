@@ -1,9 +1,9 @@
 """Score rows with a model that fails on some of them: find exactly those rows and score all others.
 
-A model's failure ends a Spark job without saying which row caused it.  So after a failure the rows are dealt
-to parts by a hash, all parts are tried at once as jobs of their own, and each part that fails is halved and
-tried again, until it holds equal rows only.  Parts that pass are done with, so few refused rows need few
-jobs: for each, about twice the logarithm of a part's size.
+A model's failure ends a Spark job without saying which row caused it.  So after a failure sets of rows are
+tried as jobs of their own, several at once, and each set that fails is split and tried again, until it holds
+equal rows only.  Rows with a feature that isn't finite are tried apart from the others, as these are what
+models refuse most often; then the others mostly pass in one job, and each refused row takes one or two.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from scorewire.operators.scoring import score_valid_rows
 
 MODEL_REFUSED = "model_refused"
 
-#: Parts that rows are dealt to after a first failure, and jobs that run at once.
-PARTS, JOBS_AT_ONCE = 64, 8
+#: Parts that a set is split into when it fails, and jobs that run at once.
+SPLIT, JOBS_AT_ONCE = 8, 8
 
 _HASH = "__row_hash"
 
@@ -36,30 +36,27 @@ def _passes(rows: DataFrame, package: Package) -> bool:
         return False
 
 
-def refused_hashes(rows: DataFrame, package: Package, path: str, parts: int = PARTS) -> list[int]:
-    """Hashes (column ``__row_hash``) of the rows that the model refuses even alone.
-
-    ``rows`` are saved under ``path`` by part, so each trial reads only its own part.
-    """
-    spark = rows.sparkSession
-    rows.withColumn("part", F.pmod(F.col(_HASH), F.lit(parts))).repartition("part").write.partitionBy("part").parquet(path)
-    saved = spark.read.parquet(path)
-    trials = [(row["part"], 1, 0) for row in saved.select("part").distinct().collect()]
-
-    def chosen(trial: tuple[int, int, int]) -> DataFrame:
-        part, split, own = trial
-        finer = F.pmod(F.floor(F.col(_HASH) / parts), F.lit(split)) == own
-        return saved.where((F.col("part") == part) & finer).drop("part")
-
-    refused = []
+def refused_hashes(rows: DataFrame, package: Package, path: str) -> list[int]:
+    """Hashes (column ``__row_hash``) of the rows that the model refuses even alone; ``rows`` are saved in ``path``."""
+    odd = F.lit(False)
+    for name in package.contract.double_features():
+        odd |= ~(F.abs(q(name)) < float("inf"))
+    rows.withColumn("odd", odd.cast("int")).write.partitionBy("odd").parquet(path)
+    saved = rows.sparkSession.read.parquet(path)
+    refused, trials, split = [], [(0, 0), (1, 0)], 1
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         while trials:
-            passed = pool.map(lambda trial: _passes(chosen(trial), package), trials)
+            own = F.pmod(F.col(_HASH), F.lit(split))
+            passed = pool.map(lambda trial: _passes(saved.where((F.col("odd") == trial[0]) & (own == trial[1])).drop("odd"), package), trials)
             failed = [trial for trial, fine in zip(trials, passed) if not fine]
-            ends = list(pool.map(lambda trial: chosen(trial).agg(F.min(_HASH), F.max(_HASH)).first(), failed))
-            refused += [low for low, high in ends if low == high]
-            halve = [trial for trial, (low, high) in zip(failed, ends) if low != high]
-            trials = [(part, 2 * split, own + side * split) for part, split, own in halve for side in (0, 1)]
+            if not failed:
+                break
+            known = saved.where((2 * own + F.col("odd")).isin([2 * at + odd for odd, at in failed]))
+            ends = known.groupBy("odd", own.alias("set")).agg(F.min(_HASH).alias("low"), F.max(_HASH).alias("high")).collect()
+            refused += [row["low"] for row in ends if row["low"] == row["high"]]
+            mixed = [(row["odd"], row["set"]) for row in ends if row["low"] != row["high"]]
+            trials = [(odd, at + part * split) for odd, at in mixed for part in range(SPLIT)]
+            split *= SPLIT
     return refused
 
 

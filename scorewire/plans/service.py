@@ -36,6 +36,7 @@ from scorewire.streaming.progress import BatchProgress
 from scorewire.streaming.router import ScoringRouter, run_available_now, score_table
 from scorewire.streaming.sinks import BatchFolderSink, FanOutSink, KafkaSink, RecordFolderSink
 from scorewire.streaming.dedupe import drop_redelivered
+from scorewire.streaming.sends import SendFilter
 from scorewire.streaming.windows import hourly_label_counts, rows_behind_watermark
 from scorewire.session import ensure_checkpoint_dir, read_table, run_dir
 
@@ -399,6 +400,19 @@ def stream_dedupe_retries(spark: SparkSession, folder: str, window_s: int = 900)
     return flagged.where(~F.col("is_retry")).select("topic", "partition", "offset", "key", "timestamp")
 
 
+def stream_dedupe_retries_incremental(spark: SparkSession, folder: str, offsets: int = 5000) -> DataFrame:
+    """Stream all topics and keep one position of each send, with state that forgets old sends.
+
+    See :mod:`scorewire.streaming.sends`; each micro-batch takes ``offsets`` offsets of all partitions.
+    """
+    ensure_checkpoint_dir(spark)
+    out = run_dir(spark, "dedupe-sends")
+    sink = BatchFolderSink(f"{out}/table")
+    stream = sliced_stream(read_table(spark, folder, "messages"), f"{out}/intake", offsets, in_order=True)
+    run_available_now(stream, SendFilter(f"{out}/state", sink), f"{out}/checkpoint")
+    return sink.read(spark, "topic string, partition int, offset bigint, key binary, timestamp timestamp").drop("batch_id")
+
+
 # ---------------------------------------------------------------- package swaps
 
 

@@ -80,17 +80,26 @@ def batch_numbers(archive: DataFrame, offsets: int) -> tuple[DataFrame, int]:
     return archive.sparkSession.createDataFrame(found, columns), before
 
 
-def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER, in_order: bool = False) -> DataFrame:
     """Stream a bounded message table with at most ``offsets`` positions per micro-batch, from all partitions.
 
-    One job lays the table out under ``path``, a new folder, with one file per batch.
+    One job lays the table out under ``path``, a new folder, with one file per batch.  A stream takes files by
+    their age, so batches come in any order; with ``in_order`` each file is written again, one after the other.
     """
+    spark = archive.sparkSession
     parts, batches = batch_numbers(archive, offsets)
     columns = KAFKA_ENVELOPE.fieldNames()
     number = F.col("before") + F.expr("(offset - first) * batches div length")
     placed = archive.select(columns).join(F.broadcast(parts), ["topic", "partition"]).withColumn("batch", number.cast("int"))
-    placed.repartitionById(max(1, batches), "batch").select(columns).write.parquet(path)
-    return archive_stream(archive.sparkSession, path, max_files_per_trigger=1)
+    dealt = placed.repartitionById(max(1, batches), "batch")
+    if not in_order or not batches:
+        dealt.select(columns).write.parquet(path)
+        return archive_stream(spark, path, max_files_per_trigger=1)
+    dealt.write.parquet(f"{path}/any-order")
+    for number in range(batches):
+        own = spark.read.parquet(f"{path}/any-order").where(F.col("batch") == number)
+        own.select(columns).coalesce(1).write.mode("append").parquet(f"{path}/in-order")
+    return archive_stream(spark, f"{path}/in-order", max_files_per_trigger=1)
 
 
 def archive_stream(
