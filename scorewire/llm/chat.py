@@ -15,8 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewire.llm.expressions import let
-
 #: What follows the first character of a control string: <|...|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
 _TAILS = r"\||/?s>|/?INST\]|</?SYS>>"
 _PARTS = "array<struct<type:string,text:string,uri:string,units:int>>"
@@ -35,15 +33,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)(?={_TAILS})", "$1$2")
 
 
-def _visit_text(part: Column, number: Column) -> Column:
-    return escape(F.coalesce(part["text"], F.lit("")))
+def _state(done: Column, open_: Column, number: Column) -> Column:
+    """Content so far, the text after it that isn't escaped yet, and the number of attachments."""
+    return F.struct(done.alias("done"), open_.alias("open"), number.alias("number"))
+
+
+def _visit_text(state: Column, part: Column) -> Column:
+    return _state(state["done"], F.concat(state["open"], F.coalesce(part["text"], F.lit(""))), state["number"])
 
 
-def _visit_attachment(part: Column, number: Column) -> Column:
-    return F.concat(F.lit("<|"), part["type"], F.lit(":"), number, F.lit("|>"))
+def _visit_attachment(state: Column, part: Column) -> Column:
+    number = state["number"] + 1
+    mark = F.concat(F.lit("<|"), part["type"], F.lit(":"), number.cast("string"), F.lit("|>"))
+    return _state(F.concat(state["done"], escape(state["open"]), mark), F.lit(""), number)
 
 
-#: What each type of part becomes in the content; ``number`` counts attachments from 1.
+#: What each type of part adds to the content.
 VISITORS: dict[str, Callable[[Column, Column], Column]] = {"text": _visit_text} | dict.fromkeys(TOKENS_PER_UNIT, _visit_attachment)
 
 
@@ -64,16 +69,18 @@ def attachments(parts: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """The content as one string: texts escaped, attachments as placeholders, unknown types left out."""
-    before = lambda own, at: F.size(F.filter(F.slice(own, 1, at + 1), lambda part: part["type"].isin(list(TOKENS_PER_UNIT))))
+    """The content as one string: texts escaped, attachments as placeholders, unknown types left out.
+
+    Neighbouring texts are escaped together, so they can't form a control string between them.
+    """
 
-    def visit(own: Column, part: Column, at: Column) -> Column:
-        found = F.lit("")
-        for kind, visitor in VISITORS.items():
-            found = F.when(part["type"] == kind, visitor(part, before(own, at).cast("string"))).otherwise(found)
-        return found
+    def visit(state: Column, part: Column) -> Column:
+        found = F.when(F.lit(False), state)
+        for visitor in dict.fromkeys(VISITORS.values()):
+            found = found.when(part["type"].isin([kind for kind, own in VISITORS.items() if own is visitor]), visitor(state, part))
+        return found.otherwise(state)
 
-    return F.array_join(let(parts, lambda own: F.transform(own, lambda part, at: visit(own, part, at))), "")
+    return F.aggregate(parts, _state(F.lit(""), F.lit(""), F.lit(0)), visit, lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -83,11 +90,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     points, end exclusive), ``attachments`` (per turn) and ``attached_tokens``.
 
     Turns go by ``turn``, then role and content; repeated rows all stay.  A null role or content counts
-    as empty, and rows without ``conv_id`` make one conversation.  Other columns are ignored.
+    as empty, and rows without ``conv_id`` make one conversation.  Other columns are ignored, and an empty
+    table gives no rows.
     """
     content = F.coalesce(flatten_parts(F.col("parts")), F.lit(""))
     role = F.coalesce("role", F.lit(""))
-    rows = turns.select("conv_id", "turn", role.alias("role"), content.alias("content"), attachments(F.col("parts")).alias("attached"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), content.alias("content"), F.coalesce(attachments(F.col("parts")), F.array()).alias("attached"))
     rows = rows.withColumn("head", F.concat(F.lit("<|turn|>"), escape("role"), F.lit("<|text|>")))
     size = F.length("head") + F.length("content") + len("<|end|>")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")

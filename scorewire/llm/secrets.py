@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ PATTERNS = {
     "hex": r"[0-9a-f]{32,}",
 }
 SHORTEST_VALUE = 8
+#: Stands for every character that a fixed pattern found, so that no candidate touches it.
+_COVER = "\x01"
 #: Candidates for the Markov models: runs of 20 or more of these characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=\x01-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+(?!\x01)"
 MARGIN = 0.5
 #: Documents that the samples of ordinary identifiers and random strings are taken from.
 SAMPLE_DOCUMENTS = 2000
@@ -33,15 +36,29 @@ def _all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
+def _sums_before(values: Column, block: int = 256) -> Column:
+    """For each of many numbers the sum of all before it.
+
+    Spark copies an array whenever an element is added, so sums are listed per block, and blocks joined.
+    """
+
+    def listed(own: Column, size: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(own, start, lambda state, x: F.struct((state["sum"] + size(x)).alias("sum"), F.array_append(state["before"], state["sum"]).alias("before")))
+
+    numbers = F.sequence(F.lit(0), F.floor(F.size(values) / block).cast("int"))
+    blocks = F.transform(numbers, lambda number: listed(F.slice(values, number * block + 1, F.lit(block)), lambda x: x))
+    shifted = lambda own: F.zip_with(own, listed(own, lambda x: x["sum"])["before"], lambda x, shift: F.transform(x["before"], lambda sum_: sum_ + shift))
+    return F.flatten(let(blocks, shifted))
+
+
 def _spans(text: Column, found: Column, pattern: str, kind: str) -> Column:
     """Where the matches ``found`` stand: the text between them gives their distances."""
-    sizes = F.transform(found, F.length)
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.zip_with(gaps, sizes, lambda gap, size: F.struct(gap.alias("gap"), F.coalesce(size, F.lit(0)).alias("size")))
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), 1, F.size(found))
+    steps = F.zip_with(gaps, found, lambda gap, match: gap + F.length(match))
 
-    def span(steps: Column, match: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice(steps, 1, at), F.lit(0), lambda total, step: total + step["gap"] + step["size"])
-        start = before + F.get(steps, at)["gap"]
+    def span(item: Column) -> Column:
+        match, start = item["match"], item["before"] + item["gap"]
         value = F.regexp_extract(match, pattern, 2) if kind == "assign" else match
         end = start + F.length(match)
         rank = F.lit([*PATTERNS, "markov"].index(kind))
@@ -49,8 +66,20 @@ def _spans(text: Column, found: Column, pattern: str, kind: str) -> Column:
             start.alias("start"), rank.alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), (end - F.length(value)).alias("value")
         )
 
-    placed = let(steps, lambda own: F.transform(found, lambda match, at: span(own, match, at)))
-    return F.when(F.size(found) > 0, placed)
+    items = F.arrays_zip(found.alias("match"), let(steps, lambda own: _sums_before(own)).alias("before"), gaps.alias("gap"))
+    return F.when(F.size(found) > 0, F.transform(items, span))
+
+
+def _covered(text: Column, found: Column, pattern: str, kind: str) -> Column:
+    """The text with ``_COVER`` for every character of the matches ``found``."""
+    cover = lambda match: F.repeat(F.lit(_COVER), F.length(match))
+    if kind == "assign":
+        long = lambda match: F.length(F.regexp_extract(match, pattern, 2)) >= SHORTEST_VALUE
+        covers = F.transform(found, lambda match: F.when(long(match), cover(match)).otherwise(match))
+    else:
+        covers = F.transform(found, cover)
+    pieces = F.zip_with(F.split(text, pattern, -1), covers, lambda gap, match: F.concat(gap, F.coalesce(match, F.lit(""))))
+    return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
 
 
 def _pairs(value: Column) -> Column:
@@ -101,25 +130,27 @@ def find_secrets(docs: DataFrame, markov: str, margin: float = MARGIN) -> DataFr
     Positions count code points from 0, ``end`` is exclusive, and the secret itself lies from ``value``
     to ``end``.  Matches of a kind never overlap; those of different kinds may, except that the Markov
     models only report what no pattern touches.  A null or empty text has no spans.  All rows and
-    columns are kept; a column already named ``secrets`` is replaced.
+    columns are kept; a column already named ``secrets`` is replaced.  An empty table stays empty, and time grows
+    with the length of a text, however many secrets it has.
     """
     text, ratios = F.coalesce("text", F.lit("")), F.expr(f"array({markov})")
-    patterns = PATTERNS | {"markov": CANDIDATE}
-    found = docs.withColumns({f"__{kind}": _all(text, pattern) for kind, pattern in patterns.items()})
-    found = found.withColumns({f"__{kind}": _spans(text, F.col(f"__{kind}"), pattern, kind) for kind, pattern in patterns.items()})
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:int>>")
-    long = F.filter("__assign", lambda span: span["end"] - span["value"] >= SHORTEST_VALUE)
-    fixed = F.concat(*(F.coalesce(x, none) for x in (long, F.col("__access"), F.col("__hex"))))
-    found = found.withColumn("__fixed", fixed)
-
-    def random(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    found = docs.withColumns({f"__{kind}": _all(text, pattern) for kind, pattern in PATTERNS.items()}).withColumn("__free", text)
+    for kind, pattern in PATTERNS.items():
+        # What an earlier kind covers is found no more, and what remains of it touches the cover.
+        free = F.col("__free")
+        found = found.withColumn("__free", F.when(F.size(f"__{kind}") > 0, _covered(free, _all(free, pattern), pattern, kind)).otherwise(free))
+    found = found.withColumn("__markov", _all(F.col("__free"), CANDIDATE))
+
+    def random(value: Column) -> Column:
         ratio = F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
-        apart = ~F.exists("__fixed", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & (ratio > margin * (span["end"] - span["start"] - 1))
+        return ratio > margin * (F.length(value) - 1)
 
-    spans = F.array_sort(F.concat("__fixed", F.coalesce(F.filter("__markov", random), none)))
-    return found.withColumn("secrets", spans).drop("__fixed", *(f"__{kind}" for kind in patterns))
+    placed = F.zip_with(_spans(F.col("__free"), F.col("__markov"), CANDIDATE, "markov"), "__markov", lambda span, value: F.when(random(value), span))
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:int>>")
+    spans = {kind: F.coalesce(_spans(text, F.col(f"__{kind}"), pattern, kind), none) for kind, pattern in PATTERNS.items()}
+    spans["assign"] = F.filter(spans["assign"], lambda span: span["end"] - span["value"] >= SHORTEST_VALUE)
+    every = F.concat(*spans.values(), F.coalesce(F.filter(placed, F.isnotnull), none))
+    return found.withColumn("secrets", F.array_sort(every)).drop("__free", "__markov", *(f"__{kind}" for kind in PATTERNS))
 
 
 def span_list(spans: Column) -> Column:
