@@ -3,8 +3,8 @@
 Decoding uses Spark's ``from_json`` in PERMISSIVE mode, so bad input gives nulls rather than errors:
 
 * the payload is read as UTF-8 text (invalid bytes become U+FFFD); single-quoted JSON is accepted;
-  field names match exactly; unknown fields are ignored; a repeated field keeps its last value; text
-  after the object is ignored;
+  field names match exactly; unknown fields are ignored; a repeated field keeps its last value, or is null
+  if its type refuses that; text after the object is ignored;
 * a field whose value its type refuses (``"12"`` or ``12.0`` for an INTEGER, ``"1.5"`` for a DOUBLE,
   an id beyond 32 bits) is null while the other fields keep their values;
 * a null, empty, or non-object payload (truncated text, ``{oops}``, an array, ``42``) nulls every field.
@@ -13,7 +13,7 @@ A row is valid when ``id``, every feature, the envelope ``timestamp`` and the ra
 non-null.  Empty strings, NaN and repeated ids are valid.  An invalid row carries the first reason that
 applies: ``empty_payload``, ``corrupt_record``, ``null_field``.
 
-The decoded struct is flattened with ``inline(array(...))``.  The generator is a plan barrier, so later
+The decoded struct is flattened with ``inline``.  The generator is a plan barrier, so later
 filters on several fields reuse one parse instead of re-parsing the payload once per field.
 """
 
@@ -24,7 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType, VariantType
 
 from scorewire.functions.columns import q
 from scorewire.functions.contract import Contract
@@ -33,6 +33,9 @@ from scorewire.functions.contract import Contract
 CORRUPT_COL = "__scorewire_corrupt"
 PARSED_COL = "__scorewire_parsed"
 
+# Strings that a DOUBLE field takes.
+DOUBLE_WORDS = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
+
 EMPTY_PAYLOAD = "empty_payload"
 CORRUPT_RECORD = "corrupt_record"
 NULL_FIELD = "null_field"
@@ -57,6 +60,34 @@ def decode_payload(value: Column, contract: Contract) -> Column:
     )
 
 
+def _last_value_fits(name: str, kind: DataType, found: Column, value: Column) -> Column:
+    """Whether the last value of a field has its type, given the value ``found`` by the contract."""
+    last = F.from_json(value.cast("string"), StructType([StructField(name, VariantType())]), {"mode": "PERMISSIVE"}).getField(name)
+    shape = F.schema_of_variant(last)
+    if isinstance(kind, IntegerType):
+        return (shape == "BIGINT") & (F.try_variant_get(last, "$", "bigint") == found)
+    text = F.try_variant_get(last, "$", "string")
+    return shape.isin("BIGINT", "DOUBLE") | shape.startswith("DECIMAL") | ((shape == "STRING") & text.isin(*DOUBLE_WORDS))
+
+
+def settled_field(parsed: Column, name: str, kind: DataType, value: Column) -> Column:
+    """A field of a decoded struct, null if its last value was refused.
+
+    ``from_json`` keeps the value before it then.  It marks such payloads, so only these are read again.
+    """
+    found = parsed.getField(name)
+    if isinstance(kind, StringType):
+        return found
+    doubtful = parsed.getField(CORRUPT_COL).isNotNull() & found.isNotNull()
+    return F.when(~F.coalesce(doubtful, F.lit(False)), found).when(_last_value_fits(name, kind, found, value), found)
+
+
+def settled_payload(parsed: Column, contract: Contract, value: Column) -> Column:
+    """The decoded struct with every field as :func:`settled_field` gives it."""
+    fields = [settled_field(parsed, f.name, f.dataType, value).alias(f.name) for f in contract.schema().fields]
+    return F.when(parsed.isNotNull(), F.struct(*fields, parsed.getField(CORRUPT_COL).alias(CORRUPT_COL)))
+
+
 def decode_messages(
     df: DataFrame,
     contract: Contract,
@@ -72,8 +103,9 @@ def decode_messages(
     clash = sorted(set(keep) & set(contract.field_names))
     if clash:
         raise ValueError(f"envelope columns {clash} collide with decoded fields; rename them before decoding")
-    wrapped = F.struct(decode_payload(q(value_col), contract).alias(PARSED_COL))
-    flat = df.select(*[q(c) for c in keep], F.inline(F.array(wrapped)))
+    parsed = F.array(decode_payload(q(value_col), contract))
+    settled = F.transform(parsed, lambda d: F.struct(settled_payload(d, contract, q(value_col)).alias(PARSED_COL)))
+    flat = df.select(*[q(c) for c in keep], F.inline(settled))
     decoded = [F.col(f"{PARSED_COL}.`{name}`").alias(name) for name in contract.field_names]
     return flat.select(
         *[q(c) for c in keep],

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.functions.contract import Contract
-from scorewire.functions.decode import CORRUPT_COL, CORRUPT_RECORD, EMPTY_PAYLOAD, NULL_FIELD, decode_payload
+from scorewire.functions.decode import CORRUPT_COL, CORRUPT_RECORD, EMPTY_PAYLOAD, NULL_FIELD, decode_payload, settled_payload
 
 NO_PACKAGE = "no_package"
 
@@ -34,7 +34,8 @@ def classify_payload(d: Column, contract: Contract, value: Column, timestamp: Co
 
 def with_parsed(contract: Contract, value: Column, build) -> Column:
     """``build(decoded_struct)`` evaluated on one parse of the payload (the struct is a lambda variable)."""
-    return F.element_at(F.transform(F.array(decode_payload(value, contract)), build), 1)
+    parsed = F.transform(F.array(decode_payload(value, contract)), lambda d: settled_payload(d, contract, value))
+    return F.element_at(F.transform(parsed, build), 1)
 
 
 def reason_expr(contract: Contract, value: Column, timestamp: Column) -> Column:
@@ -122,7 +123,8 @@ def unknown_fields(messages: DataFrame, contracts: Mapping[str, Contract]) -> Da
     for topic, contract in contracts.items():
         known = known.when(F.col("topic") == F.lit(topic), F.array(*[F.lit(c) for c in contract.field_names]))
     known = known.otherwise(F.array(F.lit("id")))
-    keys = F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
+    # Read as decoding reads it, so the same payloads count as objects.
+    keys = F.array_distinct(F.map_keys(F.from_json(F.col("value").cast("string"), "map<string,string>")))
     rows = messages.select("topic", known.alias("known"), keys.alias("keys")).where(F.col("keys").isNotNull())
     fields = rows.select("topic", F.explode(F.array_except("keys", "known")).alias("field"))
     return fields.groupBy("topic", "field").agg(F.count("*").alias("messages"))

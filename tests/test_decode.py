@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def test_plan_parses_once_and_never_shuffles(spark):
     df = _frame(spark)
     routed = with_route(decode_messages(df, CONTRACT), CONTRACT).where(F.col("reason").isNull())
     plan = physical_plan(routed)
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(id,IntegerType") == 1  # others read a doubtful field again
     assert "Exchange" not in plan
 
 
@@ -139,3 +140,22 @@ def test_unknown_fields_count_rows_once_per_field(spark):
     df = spark.createDataFrame([(p.encode() if p else None,) for p in payloads], "value binary").withColumn("topic", F.lit("t1"))
     got = {(r["topic"], r["field"]): r["messages"] for r in unknown_fields(df, {"t1": CONTRACT}).collect()}
     assert got == {("t1", "note"): 2, ("t1", "ID"): 1, ("t1", "clean_Text"): 1}
+
+
+def test_a_repeated_field_keeps_its_last_value_or_none(spark):
+    from scorewire.operators.routing import reason_expr, unknown_fields
+
+    # Payloads made up for the test.
+    cases = {
+        '{"id":5,"id":"x","w":1}': (None, 1.0), '{"id":"x","id":5,"w":1}': (5, 1.0), '{"id":5,"id":"5","w":1}': (None, 1.0), '{"id":5,"id":5.5,"w":1}': (None, 1.0),
+        '{"id":5,"id":3000000000,"w":1}': (None, 1.0), '{"id":1,"w":2,"w":"x"}': (1, None), '{"id":1,"w":"x","w":"+INF"}': (1, float("inf")),
+        '{"id":1,"w":"x","w":3} junk': (1, 3.0), '{"id":1,"w":2}': (1, 2.0), "[1]": (None, None),
+    }
+    contract = Contract((("w", "DOUBLE"),))
+    table = spark.createDataFrame([(text, datetime(2026, 3, 2)) for text in cases], "value string, timestamp timestamp")
+    rows = decode_messages(table, contract).collect()
+    assert {row.value: (row.id, row.w) for row in rows} == cases
+    reasons = table.select("value", reason_expr(contract, F.col("value"), F.col("timestamp")).alias("reason")).collect()
+    assert {row.value: row.reason is None for row in reasons} == {text: None not in found for text, found in cases.items()}
+    odd = spark.createDataFrame([("t", '{"id":1,"a":NaN}'), ("t", '{"id":1,"b":"x\ty"}'), ("t", '{"c":1,"c":2} junk'), ("t", "[1]")], "topic string, value string")
+    assert {(row.field, row.messages) for row in unknown_fields(odd, {"t": contract}).collect()} == {("a", 1), ("c", 1)}

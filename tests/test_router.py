@@ -163,7 +163,7 @@ def test_scoring_plan_stays_in_the_jvm_without_shuffles(spark):
     predictions, _ = score_messages(_batch(spark, PAYLOADS), _package(spark), passthrough=["n"])
     plan = physical_plan(predictions)
     assert "EvalPython" not in plan and "Exchange" not in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(id,IntegerType") == 1  # others read a doubtful field again
 
 
 def test_envelope_columns_may_not_shadow_decoded_fields(spark):
