@@ -18,11 +18,11 @@ from pyspark.sql import SparkSession
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Bytes of text that are encoded at once; a longer text is taken alone.
-SLAB = 8 << 20
-#: Words that go to the tokenizer as one text.
-JOINED = 64
+SLAB = 4 << 20
+#: Words that go to the tokenizer as one text, and texts that go to it at once; its results are large.
+JOINED, AT_ONCE = 64, 256
 #: An encoder starts to remember words anew when it has so many; they take about 50 bytes each.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 
 #: First bytes of white space outside ASCII.  Many other characters start with them too.
 _WIDE_SPACE = b"\xc2\xe1\xe2\xe3"
@@ -111,9 +111,12 @@ class TextEncoder:
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), AT_ONCE):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts[at : at + AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of different words in a row, and where each word's ids start and end there."""
