@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast[str], end_id: int, wind
                 for row in filler.add(doc_id, ids):
                     rows.append(row)
                     held += len(row[3])
-                if held > 1 << 23:
+                if held > 1 << 21:
                     yield batch()
                     rows.clear()
                     held = 0
