@@ -11,10 +11,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewire.functions.columns import utc_day
 from scorewire.models.catalog import catalog_active_spec
-from scorewire.operators.positions import distinct_positions
+from scorewire.operators.positions import OFFSET_BLOCK, distinct_positions
 from scorewire.operators.routing import topic_reason
-from scorewire.session import read_table
+from scorewire.operators.timeline import exact_quantiles, next_value
+from scorewire.session import read_table, run_dir
 
 
 def log_bounds(messages: DataFrame) -> DataFrame:
@@ -103,7 +105,63 @@ def stream_resume_from_commits(
     return distinct_positions(rows.select("partition", "offset", "timestamp", valid), ("partition", "offset"))
 
 
+def commit_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each position with the commit that first covered it, once for every query that commits its partition.
+
+    Columns: query_name, topic, partition, offset, timestamp; ``delay_s`` from the message to the commit, null
+    while the position is pending; ``commits``, how often the query committed that very offset.
+    """
+    log = ["query_name", "topic", "partition"]
+    points = commits.groupBy(*log, "next_offset").agg(F.min("committed_at").alias("first_at"), F.count("*").alias("commits"))
+    # A commit covers the offsets below it, so it stands at the last of these.
+    points = points.select(*log, (F.col("next_offset") - 1).alias("at"), F.struct("first_at", "commits").alias("value"))
+    positions = distinct_positions(messages.select("topic", "partition", "offset", "timestamp"))
+    covered = positions.join(commits.select(*log).distinct(), ["topic", "partition"]).withColumnRenamed("offset", "at")
+    found = next_value(covered.unionByName(points, allowMissingColumns=True), log, OFFSET_BLOCK).where("timestamp is not null")
+    delay = (F.unix_micros("next.first_at") - F.unix_micros("timestamp")) / 1e6
+    return found.select(*log, F.col("at").alias("offset"), "timestamp", delay.alias("delay_s"), "next.commits")
+
+
+def delivery_report_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How long did each day's messages wait for their prediction, and how many still wait or were sent again?"""
+    day = ["query_name", "topic", "day"]
+    delays = commit_delays(read_table(spark, folder, "messages"), read_table(spark, folder, "offset_commits"))
+    counts = delays.groupBy("query_name", "topic", utc_day(F.col("timestamp")).alias("day"), F.col("delay_s").alias("value"))
+    # Saved, since the totals and both steps of the quantiles read it.
+    out = run_dir(spark, "delivery-report")
+    counts.agg(F.count("*").alias("n"), F.count_if(F.col("commits") >= 2).alias("resent")).write.parquet(out)
+    counts = spark.read.parquet(out)
+    pending = F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0))
+    totals = counts.groupBy(*day).agg(F.sum("n").alias("messages"), pending.alias("pending"), F.sum("resent").alias("resent"))
+    waits = exact_quantiles(counts.where("value is not null"), day, [50, 95])
+    return totals.join(waits, day, "left").withColumnsRenamed({"p50": "p50_delay_s", "p95": "p95_delay_s"})
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the commit-log jobs.
+DELIVERY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM messages),
+q AS (SELECT DISTINCT query_name, topic, "partition" FROM offset_commits),
+p AS (
+  SELECT query_name, topic, "partition", next_offset, min(committed_at) AS first_at, count(*) AS n
+  FROM offset_commits GROUP BY ALL
+), d AS (
+  SELECT q.query_name, m.topic, CAST(m.ts AT TIME ZONE 'UTC' AS DATE) AS day, p.n,
+         (epoch_us(p.first_at) - epoch_us(m.ts)) / 1e6 AS delay
+  FROM m JOIN q USING (topic, "partition")
+  ASOF LEFT JOIN p ON q.query_name = p.query_name AND m.topic = p.topic AND m."partition" = p."partition"
+    AND m."offset" < p.next_offset
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY query_name, topic, day ORDER BY delay NULLS LAST) AS rank,
+         count(delay) OVER (PARTITION BY query_name, topic, day) AS known
+  FROM d
+)
+SELECT query_name, topic, day, count(*) AS messages, count(*) - count(delay) AS pending,
+       count(*) FILTER (WHERE n >= 2) AS resent,
+       max(delay) FILTER (WHERE rank = (known + 1) // 2) AS p50_delay_s,
+       max(delay) FILTER (WHERE rank = (95 * known + 99) // 100) AS p95_delay_s
+FROM r GROUP BY query_name, topic, day
+"""
+
 CONSUMER_LAG_SQL = """
 WITH c AS (
   SELECT query_name, topic, "partition", max(next_offset) AS committed

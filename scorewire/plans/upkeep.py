@@ -1,4 +1,4 @@
-"""Jobs that keep a scoring service healthy: working off its rejects, and telling when its model is out of date."""
+"""Jobs around a scoring service: working off its rejects, telling when its model is out of date, following up bad reviews."""
 
 from __future__ import annotations
 
@@ -11,9 +11,13 @@ from scorewire.functions.columns import q
 from scorewire.functions.decode import is_complete
 from scorewire.functions.encode import kafka_records
 from scorewire.models.training import MOOD_LABELS, mood_rows, tokens
+from scorewire.operators.positions import distinct_positions
 from scorewire.operators.repair import repair_fields
+from scorewire.operators.routing import with_reasons
 from scorewire.operators.scoring import route, score_valid_rows
+from scorewire.operators.timeline import count_followers
 from scorewire.plans import mood
+from scorewire.plans.messages import topic_contracts
 from scorewire.session import read_table, run_dir
 
 #: Names under which senders of reviews put the contract's fields, the preferred first.
@@ -70,3 +74,21 @@ def mood_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
     # Saved, so that the model runs once for both comparisons.
     mood.score_reviews_mood(spark, folder).select("clean_text", "timestamp", "prediction_label").write.parquet(out)
     return mood_drift(spark.read.parquet(out), mood_rows(mood.labeled_texts(spark, folder)))
+
+
+def tickets_after_bad_reviews(spark: SparkSession, folder: str, within_s: int = 24 * 3600) -> DataFrame:
+    """How many support tickets does the sender of each review predicted bad open within a day?
+
+    Senders are told apart by the message key; reviews without one are left out.
+    """
+    package = mood.mood_package(spark, folder, mood.NAIVE_BAYES_PACKAGE)
+    messages = read_table(spark, folder, "messages", spread=True).where("key is not null")
+    place = ["partition", "offset", "key"]
+    reviews = route(messages.where("topic = 'reviews'"), package, keep=[*place, "timestamp", "value"]).where("reason is null")
+    bad = score_valid_rows(reviews, package, place).where("prediction_label = 'bad'").select(*place, "id", "timestamp")
+    tickets = with_reasons(messages.where("topic = 'tickets'"), topic_contracts(spark, folder)).where("reason is null")
+    position = place[:2]
+    found = count_followers(
+        distinct_positions(bad, position), distinct_positions(tickets.select(*place, "timestamp"), position), "key", position, within_s
+    )
+    return found.withColumnsRenamed({"followers": "tickets", "first_follower_at": "first_ticket_at"})
