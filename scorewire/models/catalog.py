@@ -192,6 +192,17 @@ def active_specs(packages: DataFrame) -> dict[str, PackageSpec]:
     return {row["topic"]: _spec_from_row(row) for row in _spec_rows(active_packages(packages)).collect()}
 
 
+def topic_specs(packages: DataFrame, topic: str) -> list[PackageSpec]:
+    """Every accepted package of a topic, the active one last; one row per package reaches the driver."""
+    found = []
+    for row in _spec_rows(accepted_packages(packages).where(F.col("topic") == topic)).collect():
+        try:
+            found.append(_spec_from_row(row))
+        except LabelTableError:
+            continue
+    return sorted(found, key=lambda spec: (spec.version, spec.name))
+
+
 # Checked sidecars of a packages table, by (application id, table folder).  A service reads its
 # catalog once at start-up; later changes to the table need a new application (or clear_cache()).
 _SPECS: dict[tuple[str, str], dict[str, PackageSpec | PackageRefused]] = {}

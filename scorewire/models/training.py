@@ -19,7 +19,9 @@ matrices through the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer
@@ -112,14 +114,45 @@ def fit_logistic(
     tokenizer = _tokenizer(text_col)
     size = max(vocabulary_size(rows, text_col), 1)
     counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=size, minDF=1.0)
+    train = rows.select(F.col(text_col), F.col(label_col).cast("double").alias(label_col))
+    return Pipeline(stages=[tokenizer, counter, _logistic(label_col, reg_param, max_iter)]).fit(train)
+
+
+def _logistic(label_col: str, reg_param: float, max_iter: int) -> LogisticRegression:
     # The penalty applies to the coefficients of the raw counts: standardizing would scale every rare
     # word up to unit variance and turn the same penalty into a much weaker one on those words.
-    logistic = LogisticRegression(
+    return LogisticRegression(
         featuresCol="__counts", labelCol=label_col, family="multinomial", regParam=reg_param,
         elasticNetParam=0.0, maxIter=max_iter, standardization=False,
     )
-    train = rows.select(F.col(text_col), F.col(label_col).cast("double").alias(label_col))
-    return Pipeline(stages=[tokenizer, counter, logistic]).fit(train)
+
+
+def cross_validate_logistic(rows: DataFrame, penalties: Sequence[float], folds: int = 5, max_iter: int = 100) -> tuple[int, dict[float, int]]:
+    """How many rows there are, and how many each penalty's models predict right.
+
+    ``rows`` has ``clean_text`` and ``class``.  Each row is predicted by a model fitted on the other folds, vocabulary
+    included; equal texts share a fold.  A fold that holds all rows counts as predicted wrong.
+    """
+    dealt = rows.withColumn("fold", F.pmod(F.xxhash64("clean_text"), F.lit(folds))).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {row["fold"]: row["count"] for row in dealt.groupBy("fold").count().collect()}
+    correct = dict.fromkeys(penalties, 0)
+    for fold in sizes if len(sizes) > 1 else ():
+        own = F.col("fold") == fold
+        train = dealt.where(~own)
+        counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=max(vocabulary_size(train, "clean_text"), 1))
+        counted = Pipeline(stages=[_tokenizer("clean_text"), counter]).fit(train).transform(dealt)
+        counted = counted.select("fold", F.col("class").cast("double").alias("class"), "__counts").persist(StorageLevel.MEMORY_AND_DISK)
+
+        def hits(penalty: float) -> int:
+            model = _logistic("class", penalty, max_iter).fit(counted.where(~own))
+            return model.transform(counted.where(own)).where("prediction = class").count()
+
+        with ThreadPoolExecutor(len(penalties)) as pool:
+            for penalty, found in zip(penalties, pool.map(inheritable_thread_target(dealt.sparkSession)(hits), penalties)):
+                correct[penalty] += found
+        counted.unpersist()
+    dealt.unpersist()
+    return sum(sizes.values()), correct
 
 
 def naive_bayes_table(rows: DataFrame, labels: Sequence[str], text_col: str = "text", class_col: str = "class") -> DataFrame:

@@ -12,13 +12,15 @@ Labels in ``labeled_texts`` are trimmed and lower-cased; ``good``, ``neutral`` a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.labels import DictionaryLabels
 from scorewire.models.catalog import catalog_spec
 from scorewire.models.package import Package, load_saved_package, package_path, save_package
-from scorewire.models.training import MOOD_LABELS, fit_logistic, fit_naive_bayes, mood_holdout_rows, mood_rows, naive_bayes_table
+from scorewire.models.training import MOOD_LABELS, cross_validate_logistic, fit_logistic, fit_naive_bayes, mood_holdout_rows, mood_rows, naive_bayes_table
 from scorewire.operators.scoring import route, score_valid_rows
 from scorewire.session import read_table, run_dir
 
@@ -136,6 +138,25 @@ def train_mood_logistic(spark: SparkSession, folder: str, model_root: str | None
     )
 
 
+def tune_mood_logistic(
+    spark: SparkSession, folder: str, penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0), model_root: str | None = None
+) -> DataFrame:
+    """Choose the logistic model's penalty by cross-validation, then fit it on all labeled texts and save the package.
+
+    One row per penalty with its accuracy; the one with the most correct rows is chosen, the greatest on a tie.
+    The package goes below ``model_root``.  Without labeled texts nothing is saved.
+    """
+    rows = _training_frame(mood_rows(labeled_texts(spark, folder)))
+    count, correct = cross_validate_logistic(rows, penalties)
+    chosen = max(penalties, key=lambda penalty: (correct[penalty], penalty))
+    if count:
+        spec, root = catalog_spec(spark, folder, LOGISTIC_PACKAGE), model_root or run_dir(spark, "packages")
+        save_package(spark, fit_logistic(rows, reg_param=chosen, max_iter=100), spec.config_json, package_path(root, spec.name))
+        load_saved_package(spark, spec, root)
+    found = [(p, count, correct[p], correct[p] / count if count else None, p == chosen) for p in penalties]
+    return spark.createDataFrame(found, "penalty double, rows bigint, correct bigint, accuracy double, chosen boolean")
+
+
 # Reference SQL (DuckDB, tables as views under their names): the naive Bayes table on all labeled texts.
 TRAIN_MOOD_MODEL_SQL = """
 WITH r AS (

@@ -80,6 +80,19 @@ def batch_numbers(archive: DataFrame, offsets: int) -> tuple[DataFrame, int]:
     return archive.sparkSession.createDataFrame(found, columns), before
 
 
+def _dealt(archive: DataFrame, offsets: int) -> tuple[DataFrame, int]:
+    """The table with one partition per ``batch`` of at most ``offsets`` positions, and how many batches there are."""
+    parts, batches = batch_numbers(archive, offsets)
+    number = F.col("before") + F.expr("(offset - first) * batches div length")
+    placed = archive.select(KAFKA_ENVELOPE.fieldNames()).join(F.broadcast(parts), ["topic", "partition"])
+    return placed.withColumn("batch", number.cast("int")).repartitionById(max(1, batches), "batch"), batches
+
+
+def write_slices(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER) -> None:
+    """Lay a message table out under ``path``, a new folder, with one file per ``offsets`` positions of all partitions."""
+    _dealt(archive, offsets)[0].select(KAFKA_ENVELOPE.fieldNames()).write.parquet(path)
+
+
 def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER, in_order: bool = False) -> DataFrame:
     """Stream a bounded message table with at most ``offsets`` positions per micro-batch, from all partitions.
 
@@ -87,18 +100,16 @@ def sliced_stream(archive: DataFrame, path: str, offsets: int = DEFAULT_MAX_OFFS
     their age, so batches come in any order; with ``in_order`` each file is written again, one after the other.
     """
     spark = archive.sparkSession
-    parts, batches = batch_numbers(archive, offsets)
-    columns = KAFKA_ENVELOPE.fieldNames()
-    number = F.col("before") + F.expr("(offset - first) * batches div length")
-    placed = archive.select(columns).join(F.broadcast(parts), ["topic", "partition"]).withColumn("batch", number.cast("int"))
-    dealt = placed.repartitionById(max(1, batches), "batch")
-    if not in_order or not batches:
-        dealt.select(columns).write.parquet(path)
+    if not in_order:
+        write_slices(archive, path, offsets)
         return archive_stream(spark, path, max_files_per_trigger=1)
+    dealt, batches = _dealt(archive, offsets)
+    if not batches:
+        return sliced_stream(archive, path, offsets)
     dealt.write.parquet(f"{path}/any-order")
     for number in range(batches):
         own = spark.read.parquet(f"{path}/any-order").where(F.col("batch") == number)
-        own.select(columns).coalesce(1).write.mode("append").parquet(f"{path}/in-order")
+        own.select(KAFKA_ENVELOPE.fieldNames()).coalesce(1).write.mode("append").parquet(f"{path}/in-order")
     return archive_stream(spark, f"{path}/in-order", max_files_per_trigger=1)
 
 
