@@ -12,7 +12,9 @@ from scorewire.operators.refusals import score_around_refusals
 from scorewire.operators.scoring import route_for_scoring
 from scorewire.plans import service
 from scorewire.session import run_dir
-from scorewire.sources.envelopes import KAFKA_ENVELOPE, sliced_stream
+from scorewire.sources.envelopes import KAFKA_ENVELOPE, sliced_stream, write_slices
+from scorewire.streaming.lanes import LANES, run_lanes
+from scorewire.streaming.sinks import BatchFolderSink
 from tests.test_router import _package
 
 TS = datetime(2026, 3, 2)
@@ -35,6 +37,23 @@ def test_batches_take_from_all_partitions_up_to_the_cap(spark, sizes, cap):
         assert len(batches) <= 11 and max(len({r.partition for r in rows if r.file == file}) for file in batches) >= 3
 
 
+def test_lanes_share_the_batches_and_number_them_apart(spark):
+    path, sink = run_dir(spark, "lanes-test"), BatchFolderSink(run_dir(spark, "lanes-out"))
+    write_slices(_messages(spark, [50, 7, 1, 93]), path, 10, LANES)
+    running, together = set(), []
+
+    def handler(batch, batch_id):
+        running.add(batch_id)
+        together.append(len(running))
+        sink(batch, batch_id)
+        running.discard(batch_id)
+
+    run_lanes(spark, path, handler, run_dir(spark, "lanes-checkpoint"))
+    rows = sink.read(spark).select("partition", "offset", "batch_id").collect()
+    assert len({(row.partition, row.offset) for row in rows}) == len(rows) == 151 and max(together) > 1
+    assert max(Counter(row.batch_id for row in rows).values()) <= 10 and len({row.batch_id % LANES for row in rows}) == LANES
+
+
 @pytest.mark.parametrize("bad", [[], [3, 4, 150]])
 def test_only_refused_rows_are_set_apart(spark, bad):
     # Payloads made up for the test; the model refuses NaN.
@@ -53,6 +72,7 @@ def test_backfill_gives_the_stream_s_rows_without_a_stream(spark, sf001, monkeyp
     wanted = Counter(map(tuple, streamed.collect()))
     monkeypatch.setattr(service, "run_available_now", None)
     monkeypatch.setattr(service, "sliced_stream", None)
+    monkeypatch.setattr(service, "run_lanes", None)
     assert Counter(map(tuple, service.backfill_score_archive(spark, sf001).collect())) == wanted
 
 
