@@ -4,6 +4,7 @@ A model's failure ends a Spark job without saying which row caused it.  So after
 tried as jobs of their own, several at once, and each set that fails is split and tried again, until it holds
 equal rows only.  Rows with a feature that isn't finite are tried apart from the others, as these are what
 models refuse most often; then the others mostly pass in one job, and each refused row takes one or two.
+Rows count as equal if the columns that the model reads are, so refused rows with the same features are tried once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,20 @@ SPLIT, JOBS_AT_ONCE = 8, 8
 _HASH = "__row_hash"
 
 
+def columns_read(rows: DataFrame, package: Package) -> list[str]:
+    """The model's input columns that it can't do without; the others it only carries along."""
+    given = rows.select(*[q(name) for name in [*package.contract.field_names, "timestamp"]]).limit(0)
+
+    def needed(name: str) -> bool:
+        try:
+            package.model.transform(given.drop(q(name)))
+            return False
+        except (PySparkException, Py4JJavaError):
+            return True
+
+    return [name for name in given.columns if needed(name)] or given.columns
+
+
 def _passes(rows: DataFrame, package: Package) -> bool:
     """Whether the model scores all ``rows``."""
     try:
@@ -78,10 +93,10 @@ def score_around_refusals(valid: DataFrame, package: Package, path: str, passthr
         return spark.read.parquet(f"{path}/scored"), valid.limit(0)
     except (PySparkException, Py4JJavaError):
         pass
-    # What the model sees decides whether it refuses a row.
+    # What the model reads decides whether it refuses a row.
     seen = [q(name) for name in [*package.contract.field_names, "timestamp"]]
-    hashed = valid.withColumn(_HASH, F.xxhash64(*seen))
-    refused = refused_hashes(hashed.select(*seen, _HASH).distinct(), package, f"{path}/parts")
+    hashed = valid.withColumn(_HASH, F.xxhash64(*[q(name) for name in columns_read(valid, package)]))
+    refused = refused_hashes(hashed.select(*seen, _HASH).dropDuplicates([_HASH]), package, f"{path}/parts")
     known = F.broadcast(spark.createDataFrame([(value,) for value in refused], f"{_HASH} bigint"))
     # Saved before scoring, so that no plan brings the model in front of this filter.
     hashed.join(known, _HASH, "left_anti").drop(_HASH).write.parquet(f"{path}/accepted")

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from scorewire.operators import refusals
 from scorewire.operators.refusals import score_around_refusals
 from scorewire.operators.scoring import route_for_scoring
 from scorewire.plans import service
@@ -67,6 +68,17 @@ def test_only_refused_rows_are_set_apart(spark, bad):
     assert Counter(row.n for row in scored.collect()) == {n: wanted[n] for n in wanted if n not in bad}
 
 
+def test_refused_rows_with_equal_features_are_tried_once(spark, monkeypatch):
+    # Payloads made up for the test: 300 refused rows that differ only in id, which the model doesn't read.
+    rows = [(f'{{"id":{n},"amount":{chr(34) + "NaN" + chr(34) if n < 300 else 3},"k":1}}'.encode(), TS, n) for n in range(400)]
+    package, jobs = _package(spark, strict_vector=True), []
+    passes = refusals._passes
+    monkeypatch.setattr(refusals, "_passes", lambda *args: jobs.append(1) or passes(*args))
+    routed = route_for_scoring(spark.createDataFrame(rows, "value binary, timestamp timestamp, n int"), package, ["n"])
+    scored, refused = score_around_refusals(routed.where("reason is null"), package, run_dir(spark, "refused-test"), ["n"])
+    assert refused.count() == 300 and scored.count() == 100 and len(jobs) <= 4
+
+
 def test_backfill_gives_the_stream_s_rows_without_a_stream(spark, sf001, monkeypatch):
     streamed = service.stream_score_topic(spark, sf001)
     wanted = Counter(map(tuple, streamed.collect()))
