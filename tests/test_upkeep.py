@@ -110,3 +110,12 @@ def test_old_sends_are_forgotten(spark):
     run_available_now(sliced_stream(spark.createDataFrame(rows, KAFKA_ENVELOPE), f"{out}/intake", 60, in_order=True), handler, f"{out}/checkpoint")
     assert sorted(row.offset for row in sink.read(spark).collect()) == list(range(0, 480, 2))
     assert handler.state(spark, 7).where(F.col("topic").isNotNull()).count() <= 60
+
+
+def test_slices_in_order_leave_out_empty_batches(spark):
+    # Made-up records with a long gap in their offsets.
+    rows = [(None, b"{}", "t", 0, n, datetime(2026, 3, 2), 0) for n in (*range(5), *range(95, 100))]
+    path = run_dir(spark, "gap-test")
+    sliced_stream(spark.createDataFrame(rows, KAFKA_ENVELOPE), path, 10, in_order=True)
+    files = spark.read.format("binaryFile").load(f"{path}/in-order").orderBy("modificationTime").collect()
+    assert [sorted(r.offset for r in spark.read.parquet(file.path).collect()) for file in files] == [list(range(5)), list(range(95, 100))]
