@@ -13,6 +13,7 @@ side (see :mod:`scorewire.streaming.lanes`).  Backfills score the archive as a t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
@@ -451,8 +452,8 @@ def compare_package_versions(
 # ---------------------------------------------------------------- all topics at once
 
 
-def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataFrame:
-    """Score every topic with its own active package in one job, in one shape shared by all topics.
+def score_all_topics(spark: SparkSession, folder: str, model_root: str, topics: Sequence[str] | None = None) -> DataFrame:
+    """Score every topic, or only ``topics``, with its own active package in one job, in one shape shared by all topics.
 
     Columns: topic, partition, offset, package_name, id, ``features`` (the decoded features as one
     compact JSON object in declaration order), prediction and prediction_label.  Each topic's rows
@@ -464,6 +465,8 @@ def score_all_topics(spark: SparkSession, folder: str, model_root: str) -> DataF
     messages = read_table(spark, folder, "messages", spread=True)
     parts = []
     for topic, spec in sorted(catalog_active_specs(spark, folder).items()):
+        if topics is not None and topic not in topics:
+            continue
         package = resolve_package(spark, folder, spec.name, model_root)
         rows = messages.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value", "timestamp")
         positions = [envelope_column(name, package.contract) for name in POSITION_COLS]
