@@ -3,7 +3,7 @@
 A model's failure ends a Spark job without saying which row caused it.  So after a failure sets of rows are
 tried as jobs of their own, several at once, and each set that fails is split and tried again, until it holds
 equal rows only.  Rows with a feature that isn't finite are tried apart from the others, as these are what
-models refuse most often; then the others mostly pass in one job, and each refused row takes one or two.
+models refuse most often; then the others mostly pass in one job, and each refused row takes little more than one.
 Rows count as equal if the columns that the model reads are, so refused rows with the same features are tried once.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
@@ -25,6 +25,9 @@ MODEL_REFUSED = "model_refused"
 #: Parts that a set is split into when it fails, and jobs that run at once.
 SPLIT, JOBS_AT_ONCE = 8, 8
 
+#: A set of so many rows that fails is tried row by row: ordinary ones, and those with a feature that isn't finite.
+ALONE = (8, 32)
+
 _HASH = "__row_hash"
 
 
@@ -58,20 +61,32 @@ def refused_hashes(rows: DataFrame, package: Package, path: str) -> list[int]:
         odd |= ~(F.abs(q(name)) < float("inf"))
     rows.withColumn("odd", odd.cast("int")).write.partitionBy("odd").parquet(path)
     saved = rows.sparkSession.read.parquet(path)
-    refused, trials, split = [], [(0, 0), (1, 0)], 1
+
+    def sets(known: DataFrame, part: Column) -> list[Row]:
+        """The parts that hold rows, each with their number and its least and greatest hash."""
+        found = known.groupBy("odd", part.alias("part"))
+        return found.agg(F.count("*").alias("rows"), F.min(_HASH).alias("low"), F.max(_HASH).alias("high")).collect()
+
+    def passes(trial: Row) -> bool:
+        own = F.col(_HASH) == trial["low"] if trial["low"] == trial["high"] else number == trial["part"]
+        return _passes(saved.where((F.col("odd") == trial["odd"]) & own).drop("odd"), package)
+
+    refused, split, number = [], 1, F.lit(0).cast("long")
+    trials = sets(saved, number)
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         while trials:
-            own = F.pmod(F.col(_HASH), F.lit(split))
-            passed = pool.map(lambda trial: _passes(saved.where((F.col("odd") == trial[0]) & (own == trial[1])).drop("odd"), package), trials)
-            failed = [trial for trial, fine in zip(trials, passed) if not fine]
-            if not failed:
+            failed = [trial for trial, fine in zip(trials, pool.map(passes, trials)) if not fine]
+            refused += [trial["low"] for trial in failed if trial["low"] == trial["high"]]
+            mixed = [trial for trial in failed if trial["low"] != trial["high"]]
+            if not mixed:
                 break
-            known = saved.where((2 * own + F.col("odd")).isin([2 * at + odd for odd, at in failed]))
-            ends = known.groupBy("odd", own.alias("set")).agg(F.min(_HASH).alias("low"), F.max(_HASH).alias("high")).collect()
-            refused += [row["low"] for row in ends if row["low"] == row["high"]]
-            mixed = [(row["odd"], row["set"]) for row in ends if row["low"] != row["high"]]
-            trials = [(odd, at + part * split) for odd, at in mixed for part in range(SPLIT)]
+            few = [2 * trial["part"] + trial["odd"] for trial in mixed if trial["rows"] <= ALONE[trial["odd"]]]
+            many = [2 * trial["part"] + trial["odd"] for trial in mixed if trial["rows"] > ALONE[trial["odd"]]]
+            place = 2 * number + F.col("odd")
             split *= SPLIT
+            number = F.pmod(F.col(_HASH), F.lit(split))
+            trials = sets(saved.where(place.isin(few)), F.col(_HASH)) if few else []
+            trials += sets(saved.where(place.isin(many)), number) if many else []
     return refused
 
 

@@ -93,3 +93,13 @@ def test_figures_per_batch_add_up(spark, sf001):
     total = spark.read.parquet(f"{sf001}/messages.parquet").where("topic = 'reviews'").count()
     assert all(row.rows_in == row.rows_scored + row.rows_rejected and row.duration_ms >= 0 for row in rows)
     assert sum(row.rows_in for row in rows) == total and len(rows) == len({row.batch_id for row in rows}) > total / 1000
+
+
+def test_the_search_takes_little_more_than_one_job_per_refused_row(spark, monkeypatch):
+    # Made up for the test: 60 different rows with NaN among 200.
+    amount = F.when(F.col("id") < 60, float("nan")).otherwise(1.0).alias("amount")
+    rows, jobs = spark.range(200).select("id", amount, F.xxhash64("id").alias("__row_hash")), []
+    monkeypatch.setattr(refusals, "_passes", lambda part, package: jobs.append(1) or part.where("isnan(amount)").isEmpty())
+    found = refusals.refused_hashes(rows.drop("id"), _package(spark), run_dir(spark, "search-test"))
+    assert sorted(found) == sorted(row["__row_hash"] for row in rows.where("id < 60").collect())
+    assert len(jobs) <= 75
