@@ -141,9 +141,10 @@ def cross_validate_logistic(rows: DataFrame, penalties: Sequence[float], folds:
         train = dealt.where(~own)
         counter = CountVectorizer(inputCol="__tokens", outputCol="__counts", vocabSize=max(vocabulary_size(train, "clean_text"), 1))
         counted = Pipeline(stages=[_tokenizer("clean_text"), counter]).fit(train).transform(dealt)
-        # Each step of a fit is a job over these rows, so they are gathered in as few partitions as their size allows.
+        # Each step of a fit is a job over these rows that sends on a gradient as long as the vocabulary for each
+        # partition, so there are no more partitions than cores.
         counted = counted.select("fold", F.col("class").cast("double").alias("class"), "__counts").hint("rebalance")
-        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        counted = counted.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
 
         def hits(penalty: float) -> int:
             model = _logistic("class", penalty, max_iter).fit(counted.where(~own))
