@@ -287,6 +287,29 @@ def test_a_failing_row_costs_only_its_own_slice(spark):
     assert predictions.read(spark).where("id is not null").count() == 20
 
 
+def test_batches_of_a_decoded_stream_have_a_short_plan_and_the_same_outputs(spark):
+    from scorewire.sources.envelopes import KAFKA_ENVELOPE, write_slices
+    from scorewire.streaming.lanes import LANES, run_lanes
+
+    # Payloads made up for the test; the model refuses NaN.
+    payloads = {n: f'{{"id":{n},"amount":{chr(34) + "NaN" + chr(34) if n == 7 else 3},"k":1}}' for n in range(25)} | {12: "{oops"}
+    rows = [(None, payload.encode(), "t", 0, n, TS, 0) for n, payload in payloads.items()]
+    out, plans = run_dir(spark, "decoded-test"), []
+    predictions, rejects = BatchFolderSink(f"{out}/p"), BatchFolderSink(f"{out}/r")
+    router = ScoringRouter(_package(spark, strict_vector=True), predictions, rejects, passthrough=["offset"])
+
+    def handler(batch, batch_id):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        router.score_decoded(batch, batch_id)
+
+    write_slices(spark.createDataFrame(rows, KAFKA_ENVELOPE), f"{out}/intake", 5, LANES)
+    run_lanes(spark, f"{out}/intake", handler, f"{out}/checkpoint", prepare=router.decode)
+    assert len(plans) == 5 and not any("from_json" in plan for plan in plans)
+    found = {row.offset: (row.reason, bytes(row.value).decode()) for row in rejects.read(spark).collect()}
+    assert found == {n: ("corrupt_record" if n == 12 else "batch_failed", payloads[n]) for n in (5, 6, 7, 8, 9, 12)}
+    assert sorted(row.offset for row in predictions.read(spark).collect()) == [n for n in range(25) if n not in found]
+
+
 def test_kafka_options_cap_the_intake():
     from scorewire.sources.envelopes import kafka_options
 
