@@ -48,7 +48,8 @@ def _groups(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Rows with their source's rate and a group number, so that no task gets a whole hot source."""
     rate = F.least(balancing_rate(F.col("source_size"), F.col("target")), F.lit(float(MOST_COPIES)))
     own = sources.select(F.struct("source").alias("__source"), "source_size", "target", rate.alias("__rate"), F.ceil(F.col("n_docs") / GROUP).alias("__n"))
-    rows = sized.withColumn("__source", F.struct("source")).join(own, "__source")
+    # Broadcast, as Spark can't tell that there are few sources and would first shuffle all texts for the join.
+    rows = sized.withColumn("__source", F.struct("source")).join(F.broadcast(own), "__source")
     # Without this, Spark would keep each source in the one partition that the join put it in.
     return rows.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.col("__n"))).repartition("__source", "__group")
 
